@@ -3,11 +3,13 @@ connection with the stored tables registered as views, and a frame comparer."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -55,23 +57,33 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "item"):
-        return v.item()
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    def one(x):
+        if x is None:
+            return (1, "", 0)
+        if isinstance(x, bool):
+            return (0, "b", int(x))
+        if isinstance(x, (int, float)):
+            return (0, "n", float(x))
+        return (0, type(x).__name__, x if not isinstance(x, tuple) else str(x))
+    return tuple(one(x) for x in row)
 
 
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, tol: float = 1e-6,
@@ -118,5 +130,5 @@ def _assert_value(col, va, ve, tol, abs_tol, ra, re_):
 
 def spark_to_pandas(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True).values() for r in rows], columns=df.columns) \
+    return pd.DataFrame([list(r) for r in rows], columns=df.columns, dtype=object) \
         if rows else pd.DataFrame(columns=df.columns)
