@@ -186,3 +186,34 @@ def quantiles_by_rank(long: DataFrame, keys: Sequence[str], probs: Sequence[floa
     return per_prob.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_pi", "_v"))), lambda s: s["_v"]).alias("q")
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order_col: str,
+                   weights: Sequence[str]) -> DataFrame:
+    """Per row, the sums of ``weights`` over the rows with the same ``keys`` and a
+    smaller ``order_col`` (exclusive running totals), as ``{w}_before``.
+
+    ``df`` holds one row per distinct (keys, order_col). Rows are
+    range-partitioned on (keys, order_col) so each task sorts one slice;
+    partial sums per (partition, key) become offsets that are broadcast back
+    (their count is bounded by partitions × key groups).
+    """
+    spark = df.sparkSession
+    keys = list(keys)
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  spark.sparkContext.defaultParallelism)
+    from tablewright.session import shared_dir
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n_parts, *keys, order_col)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = Window.partitionBy("_pid", *keys).orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_l_{c}") for c in weights])
+    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in weights])
+    wo = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *keys, *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0))
+                                             .alias(f"_o_{c}") for c in weights])
+    out = local.join(F.broadcast(offsets), ["_pid", *keys])
+    return out.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{c}_before")
+                                     for c in weights])
