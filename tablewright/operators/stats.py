@@ -217,3 +217,32 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str,
     out = local.join(F.broadcast(offsets), ["_pid", *keys])
     return out.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{c}_before")
                                      for c in weights])
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``_rank``: the 0-based position of each row within its ``keys`` group
+    in ``order_by`` order (which must be a total order).
+
+    Rows are range-partitioned on (keys, order_by) and sorted per partition;
+    each partition's count per group gives the offsets, broadcast back (their
+    number is bounded by partitions × groups). A group holding a large share of
+    the rows is spread over many partitions instead of one task.
+    """
+    spark = df.sparkSession
+    keys, order_by = list(keys), list(order_by)
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  spark.sparkContext.defaultParallelism)
+    from tablewright.session import shared_dir
+    shared_dir(spark)
+    ordered = (df.repartitionByRange(n_parts, *keys, *order_by)
+               .sortWithinPartitions(*keys, *order_by)
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .withColumn("_pid", F.shiftright("_mid", 33))
+               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_IDX_MASK)))
+               .drop("_mid")
+               .checkpoint(eager=True))
+    parts = ordered.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"), F.count("*").alias("_cnt"))
+    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_pid", *keys, "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
+    placed = ordered.join(F.broadcast(offsets), ["_pid", *keys])
+    return placed.select(*df.columns, (F.col("_off") + F.col("_idx") - F.col("_first")).alias("_rank"))
