@@ -31,7 +31,8 @@ def test_linear_contributions_add_up(spark):
     out = spark_to_pandas(models.linear_contributions(spark, data_dir("odd")))
     per_row = out.groupby(["application_id", "loaded_at"], dropna=False).agg(
         total=("contribution", "sum"), base=("base", "first"), prediction=("prediction", "first"))
-    assert np.allclose(per_row["base"] + per_row["total"], per_row["prediction"], atol=1e-8)
+    lhs = (per_row["base"] + per_row["total"]).astype(float).values
+    assert np.allclose(lhs, per_row["prediction"].astype(float).values, atol=1e-8)
 
 
 def test_stratified_split_sizes(spark):
