@@ -414,3 +414,17 @@ SELECT reading_id, series_key, metric, reading_date,
        unit, source, ingested_at
 FROM k
 """
+
+
+def quantile_normal_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, loan amount and debt ratio mapped to a normal shape by their quantiles."""
+    from tablewright.operators import transform
+    df = applications(spark, data_dir)
+    return transform.quantile_normal(df, ["income", "loan_amount", "dti_ratio"], IDS)
+
+
+def yeo_johnson_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income, loan amount and debt ratio Yeo-Johnson transformed and standardised."""
+    from tablewright.operators import transform
+    df = applications(spark, data_dir)
+    return transform.yeo_johnson(df, ["income", "loan_amount", "dti_ratio"], IDS)
