@@ -56,7 +56,7 @@ def _typed(df: DataFrame, c: str, text_value: str | None):
 
 def fill_defaults(df: DataFrame, numeric: str = "median", other: str = "mode",
                   strategies: dict[str, str] | None = None,
-                  constant_value: str = CONSTANT_TEXT) -> DataFrame:
+                  constant_value: str = CONSTANT_TEXT, skip: Sequence[str] = ()) -> DataFrame:
     """Fill nulls per column. Numeric columns take ``numeric`` (median, mean,
     mode, constant) and become DOUBLE; text and boolean columns take ``other``
     (mode, constant); ``strategies`` overrides per column; timestamps are left."""
@@ -64,11 +64,16 @@ def fill_defaults(df: DataFrame, numeric: str = "median", other: str = "mode",
     plan: dict[str, str] = {}
     for f in df.schema.fields:
         label = type_label(f.dataType)
+        if f.name in skip:
+            continue
         if label == "numeric":
             plan[f.name] = strategies.get(f.name, numeric)
         elif label in ("categorical", "boolean"):
             plan[f.name] = strategies.get(f.name, other)
     numeric_cols = [c for c, s in plan.items() if type_label(df.schema[c].dataType) == "numeric"]
+    # integer columns without nulls keep their type; those with nulls become DOUBLE
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric_cols]).first() \
+        if numeric_cols else {}
     medians = column_medians(df, [c for c in numeric_cols if plan[c] == "median"])
     means = column_means(df, [c for c in numeric_cols if plan[c] == "mean"])
     modes = column_modes(df, [c for c, s in plan.items() if s in ("mode", "most_frequent")])
@@ -80,6 +85,9 @@ def fill_defaults(df: DataFrame, numeric: str = "median", other: str = "mode",
             out.append(col)
             continue
         if type_label(f.dataType) == "numeric":
+            if not nulls[c]:
+                out.append(col)
+                continue
             x = col.cast("double")
             if strategy == "median":
                 fill = F.lit(medians.get(c)).cast("double")

@@ -18,11 +18,11 @@ SCALERS = ("standard", "minmax", "robust", "maxabs")
 
 
 def median_filled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Nulls of ``columns`` (cast to DOUBLE) replaced by the column median; other
+    columns are left untouched (and never referenced by name)."""
     med = column_medians(df, columns)
-    return df.select(*[
-        F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double")).alias(c)
-        if c in columns else F.col(c) for c in df.columns
-    ])
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(med[c]).cast("double"))
+                           for c in columns})
 
 
 def scale(df: DataFrame, columns: Sequence[str], method: str = "standard",
@@ -58,8 +58,7 @@ def scale(df: DataFrame, columns: Sequence[str], method: str = "standard",
             else:
                 a = row[f"a{i}"]
                 exprs[c] = F.col(c) / F.lit(a if a else 1.0)
-    return filled.select(*[exprs[c].cast("double").alias(c) if c in exprs else F.col(c)
-                           for c in filled.columns])
+    return filled.withColumns({c: e.cast("double") for c, e in exprs.items()})
 
 
 def signed_log(c: str):
