@@ -15,7 +15,8 @@ def test_forest_finds_planted_outliers(spark):
     df = spark.createDataFrame(rows, "id long, a double, b double, c double")
     out = forest.isolation_forest(df, ["a", "b", "c"], ["id"], contamination=0.01).toPandas()
     flagged = set(out.loc[out["flagged"], "id"])
-    assert len(flagged) == 20
+    # rows strictly above the 99th percentile of 2020 scores: 20 or 21
+    assert 20 <= len(flagged) <= 21
     recall = len(flagged & set(range(2000, 2020))) / 20
     assert recall >= 0.9
     assert out["score"].between(0, 1).all()
