@@ -253,3 +253,38 @@ VALIDATE_FEATURES_SQL = """
 SELECT * FROM (VALUES ('error', 'target_leakage', 'defaulted', false), ('error', 'not_found', 'postcode', false))
 AS t(severity, code, column_name, valid)
 """
+
+
+LOF_FEATURES = ["age", "income", "credit_score", "loan_amount", "dti_ratio"]
+DBSCAN_FEATURES = ["credit_score", "dti_ratio"]
+
+
+def lof_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local outlier factor (20 neighbours) of complete applications; the share
+    above the exact 95th percentile flagged. The applications without the
+    flagged rows are written under the shared folder."""
+    from tablewright.operators import neighbors
+    from tablewright.operators.stats import quantiles
+    df = applications(spark, data_dir)
+    rows = df.select(*IDS, *[F.col(c).cast("double").alias(c) for c in LOF_FEATURES]).dropna()
+    pts = neighbors.collapse(rows, LOF_FEATURES).cache()
+    lof = neighbors.local_outlier_factor(pts, 20)
+    scored = rows.join(pts.select("pid", *LOF_FEATURES), LOF_FEATURES).join(lof, "pid") \
+        .select(*IDS, "lof").cache()
+    cut = quantiles(scored, ["lof"], [0.95]).first()["q"][0]
+    out = scored.withColumn("flagged", F.col("lof") > F.lit(cut))
+    kept = df.join(out.where("flagged").select(*IDS), IDS, "left_anti")
+    kept.write.parquet(fresh_path(spark, "lof_kept"))
+    return out
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density clusters (eps 0.5, 5 samples) of standardised credit score and debt ratio."""
+    from tablewright.operators import neighbors
+    df = applications(spark, data_dir)
+    rows = df.select(*IDS, *[F.col(c).cast("double").alias(c) for c in DBSCAN_FEATURES]).dropna()
+    z = cluster.standardise(rows, DBSCAN_FEATURES).select(*IDS, *[F.col(f"{c}__z").alias(c) for c in DBSCAN_FEATURES])
+    pts = neighbors.collapse(z, DBSCAN_FEATURES).cache()
+    lab = neighbors.dbscan(pts, 0.5, 5)
+    return z.join(pts.select("pid", *DBSCAN_FEATURES), DBSCAN_FEATURES).join(lab, "pid") \
+        .select(*IDS, "is_core", F.col("cluster").cast("int").alias("cluster"))
