@@ -288,3 +288,13 @@ def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = neighbors.dbscan(pts, 0.5, 5)
     return z.join(pts.select("pid", *DBSCAN_FEATURES), DBSCAN_FEATURES).join(lab, "pid") \
         .select(*IDS, "is_core", F.col("cluster").cast("int").alias("cluster"))
+
+
+IMPUTE_FEATURES = ["age", "income", "credit_score", "loan_amount", "term_months", "employment_years",
+                   "dti_ratio", "interest_rate", "defaulted"]
+
+
+def knn_impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing numeric values filled with the mean of the five nearest donors."""
+    from tablewright.operators import neighbors
+    return neighbors.knn_impute(applications(spark, data_dir), IDS, IMPUTE_FEATURES, 5)

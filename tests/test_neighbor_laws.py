@@ -79,3 +79,34 @@ def test_dbscan_partition_matches_brute_force(spark):
         i = idx[(r["application_id"], r["loaded_at"])]
         near_core = bool(((d[i] <= 0.5) & core).any())
         assert (r["cluster"] != -1) == near_core
+
+
+def test_knn_impute_matches_brute_force(spark):
+    folder = "sf0.001"
+    out = spark_to_pandas(models.knn_impute_numeric(spark, data_dir(folder)))
+    raw = spark.read.parquet(f"{data_dir(folder)}/loan_applications.parquet").toPandas()
+    feats = models.IMPUTE_FEATURES
+    x = raw[feats].astype(float).replace([np.inf, -np.inf], np.nan).to_numpy()
+    keys = list(zip(raw["application_id"], raw["loaded_at"]))
+    n, nf = x.shape
+    res = x.copy()
+    for r in range(n):
+        miss = np.flatnonzero(np.isnan(x[r]))
+        if not len(miss):
+            continue
+        both = ~np.isnan(x[r]) & ~np.isnan(x)
+        p = both.sum(axis=1)
+        diff = np.where(both, x - x[r], 0.0)
+        d = np.sqrt(nf / np.maximum(p, 1) * (diff ** 2).sum(axis=1))
+        d[p == 0] = np.inf
+        d[r] = np.inf
+        for c in miss:
+            ok = np.flatnonzero(~np.isnan(x[:, c]) & np.isfinite(d))
+            ok = sorted(ok, key=lambda s: (d[s], keys[s]))[:5]
+            res[r, c] = np.mean(x[ok, c]) if ok else np.nan
+    got = out.sort_values(["application_id", "loaded_at", *feats]).reset_index(drop=True)
+    exp = raw[["application_id", "loaded_at"]].assign(**{c: res[:, i] for i, c in enumerate(feats)}) \
+        .sort_values(["application_id", "loaded_at", *feats]).reset_index(drop=True)
+    for c in feats:
+        a, b = got[c].astype(float).values, exp[c].astype(float).values
+        assert ((np.isnan(a) & np.isnan(b)) | np.isclose(a, b, rtol=1e-9, atol=1e-9)).all(), c
