@@ -428,3 +428,11 @@ def yeo_johnson_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablewright.operators import transform
     df = applications(spark, data_dir)
     return transform.yeo_johnson(df, ["income", "loan_amount", "dti_ratio"], IDS)
+
+
+def fuzzy_dedup_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications whose employer nearly repeats a kept earlier one within the
+    next 499 rows are dropped; rows without an employer are kept."""
+    from tablewright.operators import fuzzy
+    raw = applications(spark, data_dir, clean=False)
+    return fuzzy.fuzzy_keep(raw, "employer", ORDER, 0.85, 500)
