@@ -28,13 +28,17 @@ from tablewright.operators.stats import rank_within
 BUCKETS = 64
 
 
-@F.pandas_udf("double")
-def similarity_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
+def ratios(a: pd.Series, b: pd.Series) -> pd.Series:
     """Ratcliff/Obershelp ratio of each pair (the second text's popular
     characters ignored when it has 200 or more characters)."""
     return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
 
 
+def similarity_ratio(a, b):
+    """The ratio as an Arrow-batched UDF column (built when a session exists)."""
+    return F.pandas_udf(ratios, "double")(a, b)
+
+
 def _counts(text):
     codes = F.transform(F.split(text, ""), lambda ch: F.abs(F.hash(ch)) % BUCKETS)
     return F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
