@@ -6,7 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators import cluster, ml, regression
@@ -298,3 +298,82 @@ def knn_impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing numeric values filled with the mean of the five nearest donors."""
     from tablewright.operators import neighbors
     return neighbors.knn_impute(applications(spark, data_dir), IDS, IMPUTE_FEATURES, 5)
+
+
+def agglomerative_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Ward, complete and average linkage and Birch clusterings of complete
+    applications into k groups, profiled per method and cluster."""
+    df = applications(spark, data_dir).select(*IDS, *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES]) \
+        .dropna(subset=CLUSTER_FEATURES)
+    labelled = cluster.hierarchical(df, CLUSTER_FEATURES, k).cache()
+    total = df.count()
+    return labelled.groupBy("method", "cluster").agg(
+        F.count("*").alias("size"), *[F.avg(c).alias(f"mean_{c}") for c in CLUSTER_FEATURES]) \
+        .withColumn("pct", F.round(100.0 * F.col("size") / F.lit(total), 1)).orderBy("method", "cluster")
+
+
+def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
+    """Ten-trial model-based search of forest size (30–150), depth (3–15) and
+    minimum split size (2–10): four seeded random trials, then each next trial
+    is the random proposal whose nearest tried settings scored best
+    (a nearest-neighbour surrogate), scored by 3-fold stratified CV."""
+    import numpy as np
+    from pyspark.ml.classification import RandomForestClassifier
+    rng = np.random.default_rng(seed)
+    train, _ = _split(spark, data_dir)
+    train = train.cache()
+
+    def draw():
+        return int(rng.integers(30, 151)), int(rng.integers(3, 16)), int(rng.integers(2, 11))
+
+    def scaled(t):
+        return np.array([(t[0] - 30) / 120, (t[1] - 3) / 12, (t[2] - 2) / 8])
+
+    tried: list[tuple[tuple[int, int, int], float]] = []
+    for i in range(trials):
+        if i < 4:
+            cand = draw()
+        else:
+            proposals = [draw() for _ in range(64)]
+
+            def predicted(p):
+                d = sorted((float(np.linalg.norm(scaled(p) - scaled(t))), s) for t, s in tried)[:3]
+                return sum(s for _, s in d) / len(d)
+            cand = max(proposals, key=predicted)
+        est = RandomForestClassifier(numTrees=cand[0], maxDepth=cand[1],
+                                     minInstancesPerNode=max(1, cand[2] // 2), seed=seed)
+        res = ml.cross_validate(train, TARGET, NUMERIC, CATEGORICAL, folds=3, seed=seed,
+                                candidates={"rf": est})[0]
+        tried.append((cand, res["mean_accuracy"]))
+    best = max(range(len(tried)), key=lambda i: (tried[i][1], -i))
+    return spark.createDataFrame(
+        [(i + 1, t[0], t[1], t[2], s, i == best) for i, (t, s) in enumerate(tried)],
+        "trial int, n_trees int, max_depth int, min_samples_split int, cv_accuracy double, best boolean")
+
+
+def knn_classify_requests(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each request classified by majority vote of its five nearest labelled
+    applications in the standard preprocessing space (exact search)."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    from tablewright.operators import neighbors
+    labelled = applications(spark, data_dir).where(F.col(TARGET).isNotNull())
+    prep = ml.fit_preprocessing(labelled, [f for f in SERVING_FEATURES if f in NUMERIC],
+                                [f for f in SERVING_FEATURES if f in CATEGORICAL])
+    pm = PipelineModel(prep.stages)
+    data = pm.transform(labelled).select(F.lit(0).alias("grp"), F.col("application_id").alias("did"),
+                                         vector_to_array("features").alias("x"), F.lit(1).alias("w"),
+                                         F.col("loaded_at").alias("_t"), F.col(TARGET).alias("_y"))
+    data = data.withColumn("did", F.monotonically_increasing_id()).cache()
+    requests = read_table(spark, data_dir, "score_requests")
+    q = pm.transform(requests).select(F.lit(0).alias("grp"), F.col("request_id").alias("qid"),
+                                      vector_to_array("features").alias("x"))
+    cand = neighbors.nearest(q, data.select("grp", "did", "x", "w"), k)
+    ranked = cand.join(data.select("did", "_y", "_t"), "did").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("qid").orderBy("d", "did")))
+    votes = ranked.where(F.col("_r") <= k).groupBy("qid").agg(
+        F.sum(F.col("_y")).alias("ones"), F.count("*").alias("n"))
+    out = requests.join(votes.withColumnRenamed("qid", "request_id"), "request_id", "left")
+    return out.select("request_id", (F.col("ones") * 2 > F.col("n")).cast("int").alias("prediction"),
+                      (F.col("ones") / F.col("n")).alias("share_of_defaults"), F.col("n").alias("neighbours"))
