@@ -294,30 +294,47 @@ def compare_models(train: DataFrame, test: DataFrame, label: str, numeric: Seque
     return ranked, models
 
 
+class FoldSet:
+    """Stratified folds with preprocessing fitted on each fold's training part,
+    prepared once and reused for every candidate scored on them."""
+
+    def __init__(self, df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str],
+                 folds: int = 5, seed: int = 42):
+        labelled = df.where(F.col(label).isNotNull())
+        smallest = min(class_counts(labelled, label).values())
+        self.k = max(2, min(folds, smallest))
+        assigned = stratified_folds(labelled, label, self.k, seed).cache()
+        self.parts = []
+        for fold in range(self.k):
+            train = assigned.where(F.col("fold") != fold)
+            test = assigned.where(F.col("fold") == fold)
+            prep = fit_preprocessing(train, numeric, categorical)
+            ready_train = prepared(prep, train, label)
+            ready_test = PipelineModel(prep.stages).transform(_with_label(test, label)) \
+                .select("features", "label").cache()
+            self.parts.append((ready_train, ready_test))
+
+    def accuracies(self, estimator) -> list[float]:
+        out = []
+        for ready_train, ready_test in self.parts:
+            model = estimator.copy().setFeaturesCol("features").setLabelCol("label").fit(ready_train)
+            pred = model.transform(ready_test)
+            out.append(float(pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]))
+        return out
+
+
 def cross_validate(df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str],
-                   folds: int = 5, seed: int = 42, candidates: dict | None = None) -> list[dict]:
+                   folds: int = 5, seed: int = 42, candidates: dict | None = None,
+                   fold_set: FoldSet | None = None) -> list[dict]:
     """Stratified k-fold accuracy per candidate; preprocessing refitted in every fold.
     Folds are capped by the smallest class and at least 2."""
-    labelled = df.where(F.col(label).isNotNull())
-    smallest = min(class_counts(labelled, label).values())
-    k = max(2, min(folds, smallest))
-    assigned = stratified_folds(labelled, label, k, seed).cache()
-    scores: dict[str, list[float]] = {}
-    for fold in range(k):
-        train = assigned.where(F.col("fold") != fold)
-        test = assigned.where(F.col("fold") == fold)
-        prep = fit_preprocessing(train, numeric, categorical)
-        ready = prepared(prep, train, label)
-        for name, est in (candidates or classifiers(seed)).items():
-            model = fit_candidate(prep, est, train, label, ready)
-            pred = model.transform(_with_label(test, label))
-            acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            scores.setdefault(name, []).append(float(acc))
+    fs = fold_set or FoldSet(df, label, numeric, categorical, folds, seed)
     out = []
-    for name, accs in scores.items():
+    for name, est in (candidates or classifiers(seed)).items():
+        accs = fs.accuracies(est)
         mean = sum(accs) / len(accs)
         std = math.sqrt(sum((a - mean) ** 2 for a in accs) / len(accs))
-        out.append({"model_name": name, "folds": k, "mean_accuracy": mean, "std_accuracy": std})
+        out.append({"model_name": name, "folds": fs.k, "mean_accuracy": mean, "std_accuracy": std})
     return out
 
 

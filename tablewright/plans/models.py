@@ -329,6 +329,7 @@ def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: in
     def scaled(t):
         return np.array([(t[0] - 30) / 120, (t[1] - 3) / 12, (t[2] - 2) / 8])
 
+    folds = ml.FoldSet(train, TARGET, NUMERIC, CATEGORICAL, folds=3, seed=seed)
     tried: list[tuple[tuple[int, int, int], float]] = []
     for i in range(trials):
         if i < 4:
@@ -342,8 +343,7 @@ def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: in
             cand = max(proposals, key=predicted)
         est = RandomForestClassifier(numTrees=cand[0], maxDepth=cand[1],
                                      minInstancesPerNode=max(1, cand[2] // 2), seed=seed)
-        res = ml.cross_validate(train, TARGET, NUMERIC, CATEGORICAL, folds=3, seed=seed,
-                                candidates={"rf": est})[0]
+        res = ml.cross_validate(train, TARGET, NUMERIC, CATEGORICAL, candidates={"rf": est}, fold_set=folds)[0]
         tried.append((cand, res["mean_accuracy"]))
     best = max(range(len(tried)), key=lambda i: (tried[i][1], -i))
     return spark.createDataFrame(
