@@ -10,7 +10,7 @@ Exact quantiles use one of two plans, chosen from a distinct-count estimate:
 * rank selection otherwise: values are range-partitioned and sorted across the
   cluster, each partition reports its row count, cumulative offsets give every
   row its global rank, and only the rows at the needed ranks are kept. Nothing
-  unbounded is held by one task or the driver.
+  unbounded is held by one task or the Spark driver.
 
 Both use linear interpolation at position p·(n−1), as pandas and DuckDB do.
 """
