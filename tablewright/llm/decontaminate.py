@@ -4,7 +4,7 @@ An item of m characters within e edits of a place in a text shares at least
 m - q + 1 - q e of its runs of q characters with it, all of them near one
 diagonal. Shared runs are counted in overlapping diagonal bands; bands that
 reach the count are aligned within the band, which decides. Both sides are
-compared in lower case with every white-space character read as a space.
+compared in lower case with tabs and line ends read as spaces.
 
 Defined cases: null texts hold nothing; items without text or shorter than
 ``MIN_CHARS`` are not looked for, since so short a run of characters also occurs
@@ -14,7 +14,6 @@ and rows each give their own.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,23 +27,27 @@ EDITS = 0.08
 MIN_CHARS = 40
 #: Characters of items searched in one pass; more items take more passes.
 PASS_CHARS = 4_000_000
-_SPACE = re.compile(r"\s")
-_BITS = 22
+_BITS = 20
 
 
 def normal(text: str) -> np.ndarray:
     """A text's characters as compared here."""
-    return np.frombuffer(_SPACE.sub(" ", text.lower()).encode("utf-32-le", "surrogatepass"), np.uint32)
+    chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32).copy()
+    chars[(chars - np.uint32(9)) < 5] = 32
+    return chars
 
 
 def run_hashes(chars: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``Q`` = 8 characters, by three doublings."""
-    h = chars.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for step, odd in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB), (4, 0xD6E8FEB86659FD93)):
+    """32-bit hash of every run of ``Q`` = 8 characters, by three doublings."""
+    h = chars * np.uint32(0x9E3779B1)
+    for step, odd in ((1, 0x85EBCA6B), (2, 0xC2B2AE35), (4, 0x27D4EB2F)):
         if len(h) <= step:
             return h[:0]
-        h = (h[:-step] ^ (h[:-step] >> np.uint64(31))) * np.uint64(odd) + h[step:]
-    return h * np.uint64(0x9E3779B97F4A7C15)
+        left = h[:-step] ^ (h[:-step] >> np.uint32(15))
+        left *= np.uint32(odd)
+        left += h[step:]
+        h = left
+    return h * np.uint32(0x9E3779B1)
 
 
 class Items:
@@ -64,7 +67,7 @@ class Items:
         self.item, self.place = item[order], place[order]
         self.runs, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << _BITS, bool)
-        self.known[self.runs >> np.uint64(64 - _BITS)] = True
+        self.known[self.runs >> np.uint32(32 - _BITS)] = True
         #: Bands start at multiples of ``step`` and are two steps wide, so that any e + 1 diagonals lie in one.
         self.step = int(self.edits.max()) + 1
 
@@ -72,7 +75,7 @@ class Items:
         """(item, start, end, edits) of every item in a text, best place of each overlap."""
         chars = normal(text)
         hashes = run_hashes(chars)
-        at = np.flatnonzero(self.known[hashes >> np.uint64(64 - _BITS)])
+        at = np.flatnonzero(self.known[hashes >> np.uint32(32 - _BITS)])
         if not len(at):
             return []
         slot = np.minimum(np.searchsorted(self.runs, hashes[at]), len(self.runs) - 1)
@@ -176,4 +179,4 @@ def _searched(sent):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the texts that hold a benchmark item."""
     held = benchmark_matches(docs, benchmark, id_col, text_col).select("id").distinct()
-    return docs.join(held, docs[id_col] == held["id"], "left_anti")
+    return docs.join(held.hint("merge"), docs[id_col] == held["id"], "left_anti")

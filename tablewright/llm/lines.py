@@ -63,7 +63,8 @@ def drop_repeated_lines(
     their order and types.
     """
     rows = docs.drop(count_col).select(F.struct("*").alias("row"))
-    both = rows.join(repeated_spans(docs, id_col, text_col), F.col("row")[id_col] == F.col("id"), "left")
+    spans = repeated_spans(docs, id_col, text_col).hint("merge")
+    both = rows.join(spans, F.col("row")[id_col] == F.col("id"), "left")
     text = F.col("row")[text_col]
     lines = _lines(text)
     ends = F.concat(F.transform("spans", lambda s: s["first"] - 1), F.array(F.size(lines)))

@@ -11,7 +11,8 @@ Large groups: equal sets are one class from the start. Lists of up to
 ``SHORT_LIST`` classes give all their pairs. In longer ones every member meets a
 leader, the one with most of the frequent values; only members that the leader's
 group does not take in are compared further, in blocks of bounded size that
-return one link for each group they touch. Texts of which few retained values
+return one link for each group they touch. Lists of ids grow with the corpus, so
+they are merged with the texts at every size and never broadcast. Texts of which few retained values
 are frequent share rarer ones with any near copy and need no long list.
 
 Defined cases: null texts and texts without words have an empty set and stand
@@ -48,12 +49,10 @@ BLOCK = 1_000_000
 
 def shingles(text: bytes | None) -> np.ndarray:
     """The sorted distinct hashes of a text's runs of five words."""
-    words = (text or b"").lower().split()
-    if not words:
-        return np.zeros(0, np.int64)
-    if len(words) < RUN:
-        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64).view(np.int64)
-    return np.unique(window_hashes(word_hashes(words), RUN).view(np.int64))
+    words = word_hashes((text or b"").lower())
+    if 0 < len(words) < RUN:
+        return window_hashes(words, len(words)).view(np.int64)
+    return np.unique(window_hashes(words, RUN).view(np.int64))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     needed = likely.select(F.col("a").alias("id")).unionAll(likely.select(F.col("b").alias("id"))).unionAll(
         led.select("id")).distinct()
-    sets = stored(source.join(needed, "id").mapInArrow(_sets, "id long, items binary"), "sets")
+    sets = stored(source.join(needed.hint("merge"), "id").mapInArrow(_sets, "id long, items binary"), "sets")
     links = stored(
         likely.join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
@@ -209,4 +208,4 @@ def _left_over_links(led: DataFrame, groups: DataFrame, sets: DataFrame) -> Data
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the texts whose group keeps another one."""
     gone = near_duplicate_groups(docs, id_col, text_col).where("not kept").select("id").distinct()
-    return docs.join(gone, docs[id_col] == gone["id"], "left_anti")
+    return docs.join(gone.hint("merge"), docs[id_col] == gone["id"], "left_anti")

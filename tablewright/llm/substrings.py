@@ -7,7 +7,8 @@ equal windows are always stood for by equal halves and a sixth of all positions
 is enough to count. Full windows are hashed and counted only around repeated
 halves. A window whose words also start earlier (smaller id, or the same text
 further up) is a repeat, and every word that a repeat covers is removed. Windows
-are judged on the texts as they come, not on what is left of them.
+are judged on the texts as they come, not on what is left of them. In an exact
+copy of an earlier text every window is a repeat, so copies are not counted.
 
 Defined cases: null texts count as empty; shorter texts have no window; rows
 without an id keep their words; rows that share an id are each compared with
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.words import array_column, joined, texts, window_hashes, word_hashes
+from tablewright.llm.words import texts, window_hashes, word_hashes
 
 LENGTH = 20
 _LOW = np.uint64((1 << 20) - 1)
@@ -56,12 +57,11 @@ class _Windows:
     """One text's words with the windows that may repeat."""
 
     def __init__(self, text: bytes | None, length: int):
-        self.words = (text or b"").split()
         self.length = length
-        self.hashes = word_hashes(self.words) if len(self.words) >= length else np.zeros(0, np.uint64)
-        self.half = window_hashes(self.hashes, length // 2)
+        self.hashes = word_hashes(text or b"")
+        self.half = window_hashes(self.hashes if len(self.hashes) >= length else self.hashes[:0], length // 2)
         self.by = stand_ins(self.half, length)
-        self.places = np.unique(self.by)
+        self.places = self.by[np.append(True, self.by[1:] != self.by[:-1])] if len(self.by) else self.by
         if len(self.places):
             self.first, self.times = _firsts(self.half[self.places])
 
@@ -79,9 +79,7 @@ class _Windows:
 
     def full(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two hashes of the full window at each start."""
-        half, other = self.length // 2, window_hashes(self.hashes, self.length // 2, 5)
-        step = self.length - half
-        return joined(self.half[starts], self.half[starts + step]), joined(other[starts], other[starts + step], 9)
+        return tuple(window_hashes(self.hashes, self.length, salt)[starts] for salt in (0, 1))
 
 
 def _half_rows(length: int):
@@ -90,7 +88,9 @@ def _half_rows(length: int):
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 ids, values, places = [], [], []
-                for i, text in zip(part.column(0).to_pylist(), texts(part.column(1))):
+                for i, text, copy in zip(part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist()):
+                    if copy or i is None:
+                        continue
                     w = _Windows(text, length)
                     if len(w.places):
                         where = w.places[w.first]
@@ -109,7 +109,10 @@ def _full_rows(length: int):
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 out: list[list[np.ndarray]] = [[], [], [], []]
-                for i, text, lone in zip(part.column(0).to_pylist(), texts(part.column(1)), part.column(2)):
+                for i, text, copy, lone in zip(
+                        part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist(), part.column(3)):
+                    if copy or i is None:
+                        continue
                     w = _Windows(text, length)
                     starts = w.candidates(lone.as_py())
                     if len(starts):
@@ -129,13 +132,21 @@ def _kept(length: int):
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 words, removed, kept = [], [], []
-                for i, text, lone, new in zip(
-                        part.column(0).to_pylist(), texts(part.column(1)), part.column(2), part.column(3)):
+                for i, text, copy, lone, new in zip(
+                        part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist(),
+                        part.column(3), part.column(4)):
+                    if copy:
+                        own = (text or b"").split()
+                        gone = len(own) if len(own) >= length else 0
+                        words.append(len(own))
+                        removed.append(gone)
+                        kept.append(b"" if gone else b" ".join(own))
+                        continue
                     w = _Windows(text, length)
-                    stays = np.ones(len(w.words), bool)
+                    own, stays = (text or b"").split(), np.ones(len(w.hashes), bool)
                     starts = w.candidates(lone.as_py()) if i is not None else w.places[:0]
                     if len(starts):
-                        repeat = np.zeros(len(w.words) + 1, np.int64)
+                        repeat = np.zeros(len(own) + 1, np.int64)
                         repeat[starts] = 1
                         repeat[np.asarray(new.as_py() or [], np.int64)] = 0
                         edges = repeat.copy()
@@ -143,7 +154,7 @@ def _kept(length: int):
                         stays = np.cumsum(edges)[:-1] == 0
                     words.append(len(stays))
                     removed.append(int(len(stays) - stays.sum()))
-                    kept.append(b" ".join(w.words if not removed[-1] else [w.words[k] for k in np.flatnonzero(stays)]))
+                    kept.append(b" ".join(own if not removed[-1] else [own[k] for k in np.flatnonzero(stays)]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
@@ -162,18 +173,24 @@ def remove_repeated_windows(
     if length < 2:
         raise ValueError("a window has two words at least")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    halves = source.where("id is not null").mapInArrow(_half_rows(length), "h long, id long, pos int")
+    marks = source.where("id is not null").select(
+        "id", F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
+    copies = marks.join(
+        marks.groupBy("h", "g").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1"),
+        ["h", "g"]).where("id > first").select("id", F.lit(True).alias("copy")).distinct()
+    known = source.join(copies.hint("merge"), "id", "left").select("id", "text", "copy")
     lone = (
-        halves.groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("pos").alias("pos"))
+        known.mapInArrow(_half_rows(length), "h long, id long, pos int")
+        .groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("pos").alias("pos"))
         .where("n = 1").groupBy("id").agg(F.collect_list("pos").alias("lone"))
     )
-    known = source.join(lone, "id", "left")
+    known = known.join(lone.hint("merge"), "id", "left").select("id", "text", "copy", "lone")
     new = (
-        known.where("id is not null").mapInArrow(_full_rows(length), "h long, g long, id long, pos int")
+        known.mapInArrow(_full_rows(length), "h long, g long, id long, pos int")
         .groupBy("h", "g").agg(F.min_by("pos", "id").alias("pos"), F.min("id").alias("id"))
         .groupBy("id").agg(F.collect_list("pos").alias("new"))
     )
-    return known.join(new, "id", "left").select("id", "text", "lone", "new").mapInArrow(
+    return known.join(new.hint("merge"), "id", "left").select("id", "text", "copy", "lone", "new").mapInArrow(
         _kept(length), "id long, n_words long, n_removed long, kept string")
 
 

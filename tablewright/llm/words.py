@@ -1,8 +1,7 @@
 """Words and word-window hashes of whole texts, as numpy arrays inside tasks.
 
 Words are maximal runs of bytes other than space and U+0009 to U+000D, which is
-how ``bytes.split`` cuts UTF-8. A word's hash is kept between the batches of a
-Python worker, since texts repeat most of their words.
+how ``bytes.split`` cuts UTF-8.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Odd numbers, 5 modulo 8, so that their powers repeat late.
+_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+_SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -35,42 +36,90 @@ class BoundedCache(dict):
             self.clear()
 
 
-_HASHES = BoundedCache(xxhash.xxh3_64_digest)
+#: A random-looking number for each byte.
+_BYTES = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], np.uint64)
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """One unsigned 64-bit hash for each word."""
-    _HASHES.trim()
-    return np.frombuffer(b"".join(map(_HASHES.__getitem__, words)), dtype=np.uint64)
+def _powers(base: int, size: int) -> np.ndarray:
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
 
-def mixed(h: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit values, so that their order looks random."""
-    h = (h ^ (h >> np.uint64(30))) * _MIX[0]
-    h = (h ^ (h >> np.uint64(27))) * _MIX[1]
-    return h ^ (h >> np.uint64(31))
+class _Powers:
+    """Powers of an odd number and of its inverse modulo 2^64, as many as were asked for."""
+
+    def __init__(self):
+        self.up = self.down = np.zeros(0, np.uint64)
+
+    def upto(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < size:
+            size = max(size, 1 << 16)
+            self.up, self.down = _powers(_BASES[0], size), _powers(pow(_BASES[0], -1, 1 << 64), size)
+        return self.up, self.down
+
+
+_POWERS = _Powers()
+#: Bytes whose sums are held at a time.
+_PART = 1 << 20
+
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """One unsigned 64-bit hash for each word of a text.
+
+    A word's hash is the sum of a number for each byte times a power of an odd
+    number. Running sums give all words of a text at once; dividing by the power
+    at a word's start makes its hash the same wherever it stands.
+    """
+    chars = np.frombuffer(text, np.uint8)
+    space = np.ones(len(chars) + 2, bool)
+    space[1:-1] = _SPACES[chars]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    out, done = np.zeros(len(starts), np.uint64), 0
+    while done < len(starts):
+        begin = starts[done]
+        stop = max(int(np.searchsorted(ends, begin + _PART, side="right")), done + 1)
+        size = int(ends[stop - 1] - begin)
+        up, down = _POWERS.upto(size + 1)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_BYTES[chars[begin : begin + size]] * up[:size], out=sums[1:])
+        first = starts[done:stop] - begin
+        out[done:stop] = (sums[ends[done:stop] - begin] - sums[first]) * down[first]
+        done = stop
+    return mixed(out)
 
-def joined(left: np.ndarray, right: np.ndarray, salt: int = 0) -> np.ndarray:
-    """Hash of each left window followed by the right window at the same index."""
-    odd = _ODD + np.uint64(2 * salt)
-    return mixed(left * odd + (right ^ (right >> np.uint64(29))) * _MIX[1] + np.uint64(salt + 1))
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values, so that their order looks random."""
+    h = h ^ (h >> np.uint64(30))
+    h *= _MIX[0]
+    h ^= h >> np.uint64(27)
+    h *= _MIX[1]
+    h ^= h >> np.uint64(31)
+    return h
 
 
 def window_hashes(h: np.ndarray, n: int, salt: int = 0) -> np.ndarray:
     """Hash of every run of ``n`` consecutive word hashes, composed by halves.
 
-    The hash of a run of 2m is made of the two hashes of its runs of m, so each
-    doubling of the length costs one pass over the text.
+    A run's sum of hashes times powers of an odd number is made of the sums of
+    its two halves, so each doubling of the length costs one pass over the text.
     """
+    return mixed(_window_sums(h, n, _BASES[salt]))
+
+
+def _window_sums(h: np.ndarray, n: int, base: int) -> np.ndarray:
     if len(h) < n:
         return h[:0]
     if n == 1:
         return h
-    half = window_hashes(h, n // 2, salt)
-    size = len(h) - n + 1
-    both = joined(half[:size], half[n // 2 : n // 2 + size], salt)
-    return joined(both, h[n - 1 :], salt) if n % 2 else both
+    half, size = _window_sums(h, n // 2, base), len(h) - n + 1
+    out = half[n // 2 : n // 2 + size] * np.uint64(pow(base, n // 2, 1 << 64))
+    out += half[:size]
+    if n % 2:
+        out += h[n - 1 :] * np.uint64(pow(base, n - 1, 1 << 64))
+    return out
 
 
 def texts(column: pa.Array) -> Iterator[bytes | None]:
