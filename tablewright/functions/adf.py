@@ -19,7 +19,7 @@ TAU_MAX_C = 2.74
 TAU_MIN_C = -18.83
 TAU_STAR_C = -1.61
 TAU_SMALLP_C = (2.1659, 1.4412, 0.038269)
-TAU_LARGEP_C = (1.7339, 0.93202 * 1e-1, -0.12745 * 1e-1, -0.0010368 * 1e-2)
+TAU_LARGEP_C = (1.7339, 0.93202, -0.12745, -0.010368)
 
 # MacKinnon (2010) critical-value response surfaces, constant-only case, N = 1:
 # crit = b0 + b1/T + b2/T² + b3/T³ for the 1 %, 5 % and 10 % levels.

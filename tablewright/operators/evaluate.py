@@ -86,8 +86,8 @@ def confusion_matrix(df: DataFrame, by: Sequence[str], actual: str, predicted: s
 
 
 def roc_curve(df: DataFrame, by: Sequence[str], actual: str, score: str, max_points: int = 200) -> DataFrame:
-    """ROC points per group: (0,0) then one point per distinct score descending,
-    collinear interior points dropped, trapezoid AUC over the kept points, then
+    """ROC points per group: (0,0) then one point per distinct score descending
+    without those on a line between their neighbours, the first and last kept; trapezoid AUC over the kept points, then
     thinned to about ``max_points`` for display."""
     by = list(by)
     counts = _score_counts(df, by, actual, score)
@@ -97,18 +97,16 @@ def roc_curve(df: DataFrame, by: Sequence[str], actual: str, score: str, max_poi
     pts = rt.join(F.broadcast(sizes), by).where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
         *by, "_neg_score", (F.col("pos_before") + F.col("pos")).alias("tp"),
         (F.col("neg_before") + F.col("neg")).alias("fp"), "_P", "_N")
-    origin = sizes.where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
-        *by, F.lit(float("-inf")).alias("_neg_score"), F.lit(0).cast("long").alias("tp"),
-        F.lit(0).cast("long").alias("fp"), "_P", "_N")
-    allp = origin.unionByName(pts.select(*by, "_neg_score", F.col("tp").cast("long"),
-                                         F.col("fp").cast("long"), "_P", "_N"))
     w = Window.partitionBy(*by).orderBy("_neg_score")
-    d = allp.select("*", F.lag("tp").over(w).alias("_tp0"), F.lag("fp").over(w).alias("_fp0"),
+    d = pts.select("*", F.lag("tp").over(w).alias("_tp0"), F.lag("fp").over(w).alias("_fp0"),
                     F.lead("tp").over(w).alias("_tp2"), F.lead("fp").over(w).alias("_fp2"))
     collinear = ((F.col("_tp2") - 2 * F.col("tp") + F.col("_tp0")) == 0) & \
                 ((F.col("_fp2") - 2 * F.col("fp") + F.col("_fp0")) == 0)
     kept = d.where(F.col("_tp0").isNull() | F.col("_tp2").isNull() | ~collinear).select(
         *by, "_neg_score", (F.col("fp") / F.col("_N")).alias("fpr"), (F.col("tp") / F.col("_P")).alias("tpr"))
+    origin = sizes.where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
+        *by, F.lit(float("-inf")).alias("_neg_score"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    kept = origin.unionByName(kept)
     area = kept.select("*", F.lag("fpr").over(w).alias("_f0"), F.lag("tpr").over(w).alias("_t0"))
     auc = area.groupBy(*by).agg(F.sum(F.coalesce((F.col("fpr") - F.col("_f0")) * (F.col("tpr") + F.col("_t0")) / 2,
                                                  F.lit(0.0))).alias("auc"),

@@ -20,6 +20,7 @@ from tablewright.operators.stats import moments, quantiles
 
 CONSTANT_NUMBER = 0.0
 CONSTANT_TEXT = "Missing"
+FILLS = {"median", "mean", "mode", "most_frequent", "constant"}
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -37,10 +38,14 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | Non
 
 
 def column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Most frequent non-null value as text per column, ties to the smallest."""
+    """Most frequent non-null value as text per column, ties to the smallest,
+    by size for numbers."""
     if not columns:
         return {}
-    top = top_values(value_counts(df, columns), 1).collect()
+    numbers = [c for c in columns if type_label(df.schema[c].dataType) == "numeric"]
+    size = F.when(F.col("column_name").isin(numbers), F.col("value").try_cast("double"))
+    top = value_counts(df, columns).groupBy("column_name").agg(
+        F.min_by("value", F.struct(-F.col("count"), size, "value")).alias("value")).collect()
     found = {r["column_name"]: r["value"] for r in top}
     return {c: found.get(c) for c in columns}
 
@@ -70,6 +75,9 @@ def fill_defaults(df: DataFrame, numeric: str = "median", other: str = "mode",
             plan[f.name] = strategies.get(f.name, numeric)
         elif label in ("categorical", "boolean"):
             plan[f.name] = strategies.get(f.name, other)
+    unknown = set(plan.values()) - FILLS
+    if unknown:
+        raise ValueError(f"unknown fill strategies {sorted(unknown)}")
     numeric_cols = [c for c, s in plan.items() if type_label(df.schema[c].dataType) == "numeric"]
     # integer columns without nulls keep their type; those with nulls become DOUBLE
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric_cols]).first() \

@@ -228,7 +228,7 @@ def classifiers(seed: int = 42, fast: bool = True) -> dict:
     trees = 30 if fast else 100
     return {
         "logistic_regression": LogisticRegression(maxIter=100, regParam=0.0),
-        "random_forest": RandomForestClassifier(numTrees=trees, maxDepth=10, seed=seed),
+        "random_forest": RandomForestClassifier(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=trees, maxDepth=10, seed=seed),
         "decision_tree": DecisionTreeClassifier(maxDepth=10, seed=seed),
         "gradient_boosting": GBTClassifier(maxIter=30, maxDepth=3, seed=seed),
         "naive_bayes": NaiveBayes(modelType="gaussian"),
@@ -345,7 +345,7 @@ def grid_search_forest(train: DataFrame, test: DataFrame, label: str, numeric: S
     (ties: fewer trees, then smaller depth, unlimited last) is refitted on all of
     ``train`` and scored on ``test``."""
     grid = [(t, d) for t in trees for d in depths]
-    candidates = {f"{t}_{d}": RandomForestClassifier(numTrees=t, maxDepth=d or unlimited_depth, seed=seed)
+    candidates = {f"{t}_{d}": RandomForestClassifier(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=t, maxDepth=d or unlimited_depth, seed=seed)
                   for t, d in grid}
     cv = {r["model_name"]: r["mean_accuracy"] for r in
           cross_validate(train, label, numeric, categorical, folds, seed, candidates)}

@@ -22,8 +22,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], digits: int = 4) ->
     bias-corrected skew and excess kurtosis, share of zeros — one row per column."""
     mom = moments(df, columns)
     mom = mom.cache()
-    hint = mom.agg(F.max("approx_distinct")).first()[0] or 0
-    qs = quantiles(df, columns, [0.5, 0.25, 0.75], distinct_hint=hint)
+    qs = quantiles(df, columns, [0.5, 0.25, 0.75])
     joined = mom.join(qs, "column_name", "left")
     n = F.col("n")
 
@@ -232,8 +231,7 @@ def profile_columns(df: DataFrame, top_k: int = 5, digits: int = 4) -> DataFrame
     out = miss.join(distinct, "column_name", "left")
     if numeric:
         mom = moments(df, numeric).cache()
-        hint = mom.agg(F.max("approx_distinct")).first()[0] or 0
-        med = quantiles(df, numeric, [0.5], distinct_hint=hint)
+        med = quantiles(df, numeric, [0.5])
         num = mom.join(med, "column_name", "left").select(
             "column_name",
             F.round("min", digits).alias("min"), F.round("max", digits).alias("max"),

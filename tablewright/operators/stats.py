@@ -3,16 +3,12 @@
 Moments for every column come from one aggregation pass (partial aggregates
 are combined map-side, so the shuffle carries one row per task).
 
-Exact quantiles use one of two plans, chosen from a distinct-count estimate:
+Exact quantiles count each distinct value first, so a value that most rows share
+is one row from then on, then add up the counts in value order across the
+cluster and pick the values that cover the needed ranks. Nothing unbounded is
+held by one task or the Spark driver.
 
-* ``percentile`` aggregate when each column (per group) holds at most
-  ``DISTINCT_LIMIT`` distinct values: its value->count buffer is then bounded.
-* rank selection otherwise: values are range-partitioned and sorted across the
-  cluster, each partition reports its row count, cumulative offsets give every
-  row its global rank, and only the rows at the needed ranks are kept. Nothing
-  unbounded is held by one task or the Spark driver.
-
-Both use linear interpolation at position p·(n−1), as pandas and DuckDB do.
+They use linear interpolation at position p·(n−1), as pandas and DuckDB do.
 """
 
 from __future__ import annotations
@@ -22,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DISTINCT_LIMIT = 500_000
 _IDX_MASK = (1 << 33) - 1
 
 
@@ -94,98 +89,32 @@ def corrected_kurt(n: F.Column, g2: F.Column) -> F.Column:
     ).otherwise(0.0)
 
 
-def _max_distinct(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> int:
-    est = df.groupBy(*by).agg(
-        F.greatest(*[F.approx_count_distinct(c) for c in columns], F.lit(0)).alias("d")
-    )
-    row = est.agg(F.max("d")).first()
-    return int(row[0] or 0)
-
-
-def quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    distinct_hint: int | None = None,
-    distinct_limit: int = DISTINCT_LIMIT,
-) -> DataFrame:
+def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles per column (and group).
 
     Returns (by..., column_name, q ARRAY<DOUBLE>) with ``q[i]`` the value at
     ``probs[i]``; columns without a non-null value are absent.
     """
-    columns = list(columns)
-    if distinct_hint is None:
-        distinct_hint = _max_distinct(df, columns, by)
-    if distinct_hint <= distinct_limit:
-        return _quantiles_by_percentile(df, columns, probs, by)
-    return quantiles_by_rank(to_long(df, columns, by), list(by) + ["column_name"], probs)
-
-
-def _quantiles_by_percentile(df, columns, probs, by):
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    aggs = [F.percentile(F.col(c).cast("double"), arr).alias(_name(i, "q"))
-            for i, c in enumerate(columns)]
-    aggs += [F.count(F.col(c)).alias(_name(i, "n")) for i, c in enumerate(columns)]
-    wide = df.groupBy(*by).agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(_name(i, "n")).alias("n"),
-                 F.col(_name(i, "q")).alias("q"))
-        for i, c in enumerate(columns)
-    ])
-    return wide.select(*by, F.inline(rows)).where("n > 0").drop("n")
-
-
-def quantiles_by_rank(long: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Exact quantiles of ``value`` per ``keys`` by distributed rank selection.
-
-    ``long`` holds keys and a non-null DOUBLE ``value``. The sorted, numbered
-    data is checkpointed so both passes see the same numbering.
-    """
-    spark = long.sparkSession
-    keys = list(keys)
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                  spark.sparkContext.defaultParallelism)
-    ordered = (
-        long.select(*keys, "value")
-        .repartitionByRange(n_parts, *keys, "value")
-        .sortWithinPartitions(*keys, "value")
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .select(*keys, "value",
-                F.shiftright("_mid", 33).alias("_pid"),
-                F.col("_mid").bitwiseAND(F.lit(_IDX_MASK)).alias("_idx"))
-    )
-    from tablewright.session import shared_dir
-    shared_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    # one row per (partition, key group): bounded by partitions x groups
-    parts = ordered.groupBy("_pid", *keys).agg(F.min("_idx").alias("_first"),
-                                               F.count("*").alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_pid")
-    parts = parts.select(
-        "_pid", *keys, "_first",
-        (F.sum("_cnt").over(w) - F.col("_cnt")).alias("_offset"),
-        F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    placed = ordered.join(F.broadcast(parts), ["_pid", *keys]).select(
-        *keys, "value", "_n", (F.col("_offset") + F.col("_idx") - F.col("_first")).alias("_pos")
-    )
-    # the ranks needed: floor(h) and floor(h)+1 for h = p(n-1)
-    targets = parts.select(*keys, "_n").distinct().select(
-        *keys, "_n",
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_pi", "_p"),
-    ).select(*keys, "_n", "_pi", (F.col("_p") * (F.col("_n") - 1)).alias("_h"))
-    targets = targets.select(*keys, "_pi", "_h",
-                             F.explode(F.array(F.floor("_h"), F.floor("_h") + 1)).alias("_pos"))
-    picked = placed.join(F.broadcast(targets), [*keys, "_pos"])
-    per_prob = picked.groupBy(*keys, "_pi", "_h").agg(
-        F.min_by("value", "_pos").alias("_lo"), F.max_by("value", "_pos").alias("_hi")
-    ).select(*keys, "_pi",
-             (F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo"))).alias("_v"))
-    return per_prob.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pi", "_v"))), lambda s: s["_v"]).alias("q")
-    )
+    keys = [*by, "column_name"]
+    # a struct key also matches groups whose name is null
+    counts = to_long(df, list(columns), by).groupBy(F.struct(*keys).alias("_k"), "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    placed = running_totals(counts, ["_k"], "value", ["n"])
+    sizes = placed.groupBy("_k").agg(F.max(F.col("n_before") + F.col("n")).alias("_n"))
+    before, upto = F.col("n_before"), F.col("n_before") + F.col("n")
+
+    def at(rank):
+        return F.max(F.when((before <= rank) & (rank < upto), F.col("value")))
+
+    aggs, found = [], []
+    for i, p in enumerate(probs):
+        h = F.lit(float(p)) * (F.col("_n") - 1)
+        low = F.floor(h)
+        aggs += [at(low).alias(f"_lo{i}"), at(F.least(low + 1, F.col("_n") - 1)).alias(f"_hi{i}"),
+                 F.first(h - low).alias(f"_part{i}")]
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        found.append(F.when(lo == hi, lo).otherwise(lo + F.col(f"_part{i}") * (hi - lo)))
+    return placed.join(sizes, "_k").groupBy("_k").agg(*aggs).select("_k.*", F.array(*found).alias("q"))
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -200,11 +129,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order_col: str,
     """
     spark = df.sparkSession
     keys = list(keys)
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                  spark.sparkContext.defaultParallelism)
     from tablewright.session import shared_dir
     shared_dir(spark)
-    ranged = (df.repartitionByRange(n_parts, *keys, order_col)
+    ranged = (df.repartitionByRange(*keys, order_col)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
     w = Window.partitionBy("_pid", *keys).orderBy(order_col) \
@@ -230,11 +157,9 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     """
     spark = df.sparkSession
     keys, order_by = list(keys), list(order_by)
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                  spark.sparkContext.defaultParallelism)
     from tablewright.session import shared_dir
     shared_dir(spark)
-    ordered = (df.repartitionByRange(n_parts, *keys, *order_by)
+    ordered = (df.repartitionByRange(*keys, *order_by)
                .sortWithinPartitions(*keys, *order_by)
                .withColumn("_mid", F.monotonically_increasing_id())
                .withColumn("_pid", F.shiftright("_mid", 33))

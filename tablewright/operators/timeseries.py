@@ -57,13 +57,13 @@ def last_points(readings: DataFrame, k: int = 300, key: str = KEY) -> DataFrame:
 def acf(s: DataFrame, max_lags: int = 100, min_lags: int = 10, key: str = KEY) -> DataFrame:
     """(key, lag, acf) for lags 0..min(n//2, max_lags); none when that is < min_lags."""
     w = Window.partitionBy(key).orderBy("t")
-    centered = s.select(key, "t", "n", (F.col("y") - F.avg("y").over(Window.partitionBy(key))).alias("c"))
-    prods = centered.select(key, "n", *[(F.col("c") * F.lead("c", k).over(w)).alias(f"p{k}")
+    centered = s.select(key, "t", "n", "y", (F.col("y") - F.avg("y").over(Window.partitionBy(key))).alias("c"))
+    prods = centered.select(key, "n", "y", *[(F.col("c") * F.lead("c", k).over(w)).alias(f"p{k}")
                                         for k in range(max_lags + 1)])
-    sums = prods.groupBy(key).agg(F.first("n").alias("n"), *[F.sum(f"p{k}").alias(f"s{k}")
+    sums = prods.groupBy(key).agg(F.first("n").alias("n"), (F.min("y") < F.max("y")).alias("_varies"), *[F.sum(f"p{k}").alias(f"s{k}")
                                                              for k in range(max_lags + 1)])
     nlags = F.least(F.floor(F.col("n") / 2), F.lit(max_lags)).cast("int")
-    long = sums.select(key, nlags.alias("nlags"), F.col("s0").alias("_den"), F.posexplode(
+    long = sums.select(key, nlags.alias("nlags"), F.when(F.col("_varies"), F.col("s0")).alias("_den"), F.posexplode(
         F.array(*[F.col(f"s{k}") for k in range(max_lags + 1)])).alias("lag", "_num"))
     return long.where((F.col("nlags") >= min_lags) & (F.col("lag") <= F.col("nlags"))).select(
         key, F.col("lag").cast("int").alias("lag"),
@@ -202,7 +202,9 @@ def change_points(s: DataFrame, min_n: int = 20, sigmas: float = 1.8, keep: int
     of all such moves (w = max(5, n//8)); the first ``keep`` per series."""
     base = s.where(F.col("n") >= min_n)
     base = base.select("*", F.greatest(F.lit(5), F.floor(F.col("n") / 8)).cast("int").alias("w"))
-    pref = _prefix(base.select(key, "t", "y"), key)
+    # sums of distances from the first value, so that a constant series sums to exact zeros
+    first = F.first("y").over(Window.partitionBy(key).orderBy("t"))
+    pref = _prefix(base.select(key, "t", (F.col("y") - first).alias("y")), key)
     # m_t = (S_t − S_{t−w}) / w ; d_t = |m_t − m_{t−w}| for t ≥ 2w−1
     b = base.where(F.col("t") >= 2 * F.col("w") - 1).select(
         key, date, "t", "w", (F.col("t") - F.col("w")).alias("t1"), (F.col("t") - 2 * F.col("w")).alias("t2"))

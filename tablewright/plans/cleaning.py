@@ -133,9 +133,19 @@ def zscore_drop_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Indicator columns for category and channel, first value of each dropped."""
+    """Indicators for category and channel in long form, the first value of each dropped."""
     df = applications(spark, data_dir, clean=False)
-    return encode.onehot(df, ["category", "channel"], drop_first=True, keep=IDS)
+    return encode.onehot_long(df, ["category", "channel"], keep=IDS)
+
+
+ONEHOT_ENCODE_SQL = """
+WITH long AS (SELECT application_id, loaded_at, 'category' AS column_name, category AS own FROM loan_applications
+              UNION ALL SELECT application_id, loaded_at, 'channel', channel FROM loan_applications),
+v AS (SELECT DISTINCT column_name, own AS value FROM long WHERE own IS NOT NULL),
+kept AS (SELECT * FROM v WHERE value <> (SELECT min(value) FROM v AS o WHERE o.column_name = v.column_name))
+SELECT application_id, loaded_at, column_name, value, coalesce(own = value, false)::INTEGER AS indicator
+FROM long JOIN kept USING (column_name)
+"""
 
 
 def ordinal_encode_city(spark: SparkSession, data_dir: str) -> DataFrame:

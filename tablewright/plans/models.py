@@ -168,11 +168,12 @@ def rf_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(means[c] or 0.0)).alias(c) for c in NUMERIC],
                        *[F.coalesce(F.col(c), F.lit("Missing")).alias(c) for c in CATEGORICAL],
                        F.col(TARGET).cast("double").alias("label"))
-    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__code" for c in CATEGORICAL],
-                        stringOrderType="alphabetAsc").fit(filled).transform(filled)
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}__code" for c in CATEGORICAL],
+                        stringOrderType="alphabetAsc").fit(filled)
+    idx = indexer.transform(filled)
     cols = NUMERIC + [f"{c}__code" for c in CATEGORICAL]
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(idx)
-    model = RandomForestClassifier(numTrees=100, seed=42, maxBins=64).fit(vec)
+    model = RandomForestClassifier(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=100, seed=42, maxBins=max(32, *map(len, indexer.labelsArray))).fit(vec)
     imp = model.featureImportances.toArray()
     rows = sorted(zip(NUMERIC + CATEGORICAL, [float(round(v, 4)) for v in imp]), key=lambda r: -r[1])
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(rows)],
@@ -264,15 +265,8 @@ def lof_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     above the exact 95th percentile flagged. The applications without the
     flagged rows are written under the shared folder."""
     from tablewright.operators import neighbors
-    from tablewright.operators.stats import quantiles
-    df = applications(spark, data_dir)
-    rows = df.select(*IDS, *[F.col(c).cast("double").alias(c) for c in LOF_FEATURES]).dropna()
-    pts = neighbors.collapse(rows, LOF_FEATURES).cache()
-    lof = neighbors.local_outlier_factor(pts, 20)
-    scored = rows.join(pts.select("pid", *LOF_FEATURES), LOF_FEATURES).join(lof, "pid") \
-        .select(*IDS, "lof").cache()
-    cut = quantiles(scored, ["lof"], [0.95]).first()["q"][0]
-    out = scored.withColumn("flagged", F.col("lof") > F.lit(cut))
+    df = applications(spark, data_dir).dropna(subset=IDS)
+    out = neighbors.outlying_rows(df, LOF_FEATURES, IDS)
     kept = df.join(out.where("flagged").select(*IDS), IDS, "left_anti")
     kept.write.parquet(fresh_path(spark, "lof_kept"))
     return out
@@ -341,7 +335,7 @@ def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: in
                 d = sorted((float(np.linalg.norm(scaled(p) - scaled(t))), s) for t, s in tried)[:3]
                 return sum(s for _, s in d) / len(d)
             cand = max(proposals, key=predicted)
-        est = RandomForestClassifier(numTrees=cand[0], maxDepth=cand[1],
+        est = RandomForestClassifier(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=cand[0], maxDepth=cand[1],
                                      minInstancesPerNode=max(1, cand[2] // 2), seed=seed)
         res = ml.cross_validate(train, TARGET, NUMERIC, CATEGORICAL, candidates={"rf": est}, fold_set=folds)[0]
         tried.append((cand, res["mean_accuracy"]))

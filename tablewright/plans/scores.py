@@ -90,12 +90,11 @@ c AS (SELECT s.model_name, s.model_version, -score AS k,
       FROM s JOIN z USING (model_name, model_version)
       WINDOW w AS (PARTITION BY s.model_name, s.model_version ORDER BY score DESC
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-a AS (SELECT model_name, model_version, '-inf'::DOUBLE AS k, 0 AS tp, 0 AS fp, P, N FROM z
-      UNION ALL SELECT * FROM c),
 d AS (SELECT *, lag(tp) OVER w AS tp0, lag(fp) OVER w AS fp0, lead(tp) OVER w AS tp2, lead(fp) OVER w AS fp2
-      FROM a WINDOW w AS (PARTITION BY model_name, model_version ORDER BY k)),
+      FROM c WINDOW w AS (PARTITION BY model_name, model_version ORDER BY k)),
 kept AS (SELECT model_name, model_version, k, fp / N AS fpr, tp / P AS tpr FROM d
-         WHERE tp0 IS NULL OR tp2 IS NULL OR NOT (tp2 - 2 * tp + tp0 = 0 AND fp2 - 2 * fp + fp0 = 0)),
+         WHERE tp0 IS NULL OR tp2 IS NULL OR NOT (tp2 - 2 * tp + tp0 = 0 AND fp2 - 2 * fp + fp0 = 0)
+         UNION ALL SELECT model_name, model_version, '-inf'::DOUBLE, 0, 0 FROM z),
 ar AS (SELECT *, lag(fpr) OVER w AS f0, lag(tpr) OVER w AS t0,
               row_number() OVER w - 1 AS i, count(*) OVER (PARTITION BY model_name, model_version) AS m
        FROM kept WINDOW w AS (PARTITION BY model_name, model_version ORDER BY k)),

@@ -87,6 +87,6 @@ def flatten(df: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
         F.size(F.filter(accounts, lambda a: F.coalesce(a["past_due"], F.lit(False)))).cast("int")
         .alias("past_due_accounts"),
         F.col("r.flags").alias("flags"),
-        F.to_timestamp(F.col("r.reported_at")).alias("reported_at"),
+        F.try_to_timestamp(F.col("r.reported_at")).alias("reported_at"),
     )
     return flat, quarantine

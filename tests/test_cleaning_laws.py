@@ -3,9 +3,14 @@ or the laws they must satisfy."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pytest
 
 from conftest import data_dir, spark_to_pandas
+from tablewright.operators import encode
+from tablewright.operators.impute import column_modes
+from tablewright.operators.stats import quantiles
 from tablewright.plans import cleaning
 
 
@@ -13,20 +18,29 @@ def _raw(spark, folder):
     return spark.read.parquet(f"{data_dir(folder)}/loan_applications.parquet")
 
 
-def test_onehot_matches_pandas(spark):
-    folder = "odd"
-    out = spark_to_pandas(cleaning.onehot_encode(spark, data_dir(folder)))
-    raw = _raw(spark, folder).select("application_id", "loaded_at", "category", "channel").toPandas()
-    for col in ("category", "channel"):
-        values = sorted(raw[col].dropna().unique(), key=lambda v: v.encode("utf-8"))[1:]
-        for v in values:
-            name = f"{col}_{v}"
-            assert name in out.columns
-            expected = (raw[col] == v).astype(int).sum()
-            assert int(out[name].sum()) == int(expected)
-    first_cat = sorted(raw["category"].dropna().unique(), key=lambda v: v.encode("utf-8"))[0]
-    assert f"category_{first_cat}" not in out.columns
-    assert len(out) == len(raw)
+def test_onehot_keeps_any_number_of_values_apart(spark):
+    """Made-up values: 1,500 of them, some equal up to letter case."""
+    rows = [(i, f"{'vV'[i % 2]}{i // 2:04d}") for i in range(1500)] + [(1500, None)]
+    out = encode.onehot_long(spark.createDataFrame(rows, "id int, c string"), ["c"], ["id"]).where("id < 4 or id = 1500")
+    found = {(r.id, r.value) for r in out.where("indicator = 1").collect()}
+    assert found == {(0, "v0000"), (2, "v0001"), (3, "V0001")}
+    assert out.count() == 5 * 1499
+
+
+def test_numeric_mode_ties_go_to_the_smaller_number(spark):
+    df = spark.createDataFrame([(10, "b"), (9, "a"), (None, None)], "n int, t string")
+    assert column_modes(df, ["n", "t"]) == {"n": "9", "t": "a"}
+
+
+def test_quantiles_with_one_frequent_value(spark):
+    """90 % equal values, and a group without a name."""
+    values = [5.0] * 9000 + [float(i) for i in range(1000)]
+    df = spark.createDataFrame([(None if i % 2 else "g", v) for i, v in enumerate(values)], "g string, v double")
+    both = quantiles(df, ["v"], [0.0, 0.04, 0.5, 0.97, 1.0]).first().q
+    assert both == pytest.approx(list(np.quantile(values, [0.0, 0.04, 0.5, 0.97, 1.0])))
+    for row in quantiles(df, ["v"], [0.33, 0.951], by=["g"]).collect():
+        own = [v for i, v in enumerate(values) if (i % 2 == 1) == (row.g is None)]
+        assert row.q == pytest.approx(list(np.quantile(own, [0.33, 0.951])))
 
 
 def test_sample_rows_laws(spark):

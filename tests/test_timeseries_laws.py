@@ -81,3 +81,16 @@ def test_report_isolates_parts(spark):
     out = spark_to_pandas(plans.timeseries_report(spark, data_dir("sf0.001")))
     assert set(out["part"]) >= {"stationarity", "seasonality", "forecast", "trend"}
     assert (out["status"] == "ok").all()
+
+
+def test_dickey_fuller_p_value_has_no_jump():
+    """Both branches of the approximation meet, and known values hold."""
+    assert abs(adf_math.mackinnon_p(-1.6101) - adf_math.mackinnon_p(-1.6099)) < 0.01
+    assert math.isclose(adf_math.mackinnon_p(-0.698), 0.847, abs_tol=0.002)
+    assert math.isclose(adf_math.mackinnon_p(-2.86), 0.05, abs_tol=0.002)
+
+
+def test_constant_series_has_no_correlation_and_no_change_points(spark):
+    s = ts.series(_readings(spark, {"flat": [0.1] * 60}))
+    assert {r.acf for r in ts.acf(s).collect()} == {None}
+    assert ts.change_points(s).count() == 0
