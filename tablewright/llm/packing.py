@@ -46,9 +46,19 @@ class WordTokens:
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark = max(special) if special else None
         self.between = special[self.mark].content if special else ""
+        normalizer = self.tokenizer.normalizer
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self.folds = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        self.marks = [token.content.encode() for token in special.values()]
         self.known: dict[bytes, bytes] = {}
         self.limit = limit
 
+    def words(self, text: bytes | None) -> list[bytes]:
+        """A text's words, letters A to Z in lower case if the tokenizer reads them so anyway."""
+        text = text or b""
+        low = text.lower() if self.folds else text
+        return (text if any(mark in low for mark in self.marks) else low).split()
+
     def encode(self, words: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
@@ -79,7 +89,7 @@ def _pieces(sent, window: int, end: int):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                words = [(text or b"").split() for text in texts(part.column(1))]
+                words = [tokens.words(text) for text in texts(part.column(1))]
                 tokens.learn(set().union(*words))
                 out = []
                 for i, own in zip(part.column(0).to_pylist(), words):
