@@ -15,8 +15,11 @@ they come.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ from tablewright.llm.words import texts
 
 WINDOW = 4096
 END = 2
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
+_PLAIN = re.compile(f"([{LETTERS}]*)([{re.escape(PUNCTUATION)}]*)")
 _PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -35,24 +41,39 @@ class WordTokens:
     """Token ids of words, for tokenizers that cut at white space and drop it.
 
     Each distinct word is encoded once and then remembered as the bytes of its
-    32-bit ids. New words are encoded many at a time, with a special token in
-    between to tell them apart.
+    32-bit ids. Where the tokenizer takes a run of ``LETTERS`` as it stands and
+    apart from the ``PUNCTUATION`` after it, such words go straight to its merges.
+    Other new words are encoded many at a time, with a special token in between to
+    tell them apart.
     """
 
-    def __init__(self, content: str, limit: int = 500_000):
+    def __init__(self, content: str, limit: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
+        self.model = self.tokenizer.model
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark = max(special) if special else None
         self.between = special[self.mark].content if special else ""
         normalizer = self.tokenizer.normalizer
-        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-        self.folds = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
+        small = "abcdefghijklmnopqrstuvwxyz"
+        self.folds = normalizer is not None and normalizer.normalize_str(small.upper()) == small
+        self.spelling = self.spelt(LETTERS + PUNCTUATION)
         self.marks = [token.content.encode() for token in special.values()]
         self.known: dict[bytes, bytes] = {}
         self.limit = limit
 
+    def spelt(self, characters: str) -> dict[int, str] | None:
+        """How the merges write each character; none if plain words are changed or cut otherwise."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        specials = self.tokenizer.get_added_tokens_decoder().values()
+        if (normalizer is None or cutter is None or normalizer.normalize_str(characters) != characters
+                or any(_PLAIN.fullmatch(token.content) for token in specials)):
+            return None
+        spelling = {ord(c): "".join(piece for piece, _ in cutter.pre_tokenize_str(c)) for c in characters}
+        whole = [part.translate(spelling) for part in _PLAIN.fullmatch(characters).groups()]
+        return spelling if [piece for piece, _ in cutter.pre_tokenize_str(characters)] == whole else None
+
     def words(self, text: bytes | None) -> list[bytes]:
         """A text's words, letters A to Z in lower case if the tokenizer reads them so anyway."""
         text = text or b""
@@ -63,13 +84,23 @@ class WordTokens:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
+    def merged(self, piece: str) -> bytes:
+        """The ids of letters or of punctuation that the tokenizer doesn't cut."""
+        return array("I", [x.id for x in self.model.tokenize(piece.translate(self.spelling))]).tobytes()
+
     def learn(self, words: set[bytes]) -> None:
         """Make sure that all of ``words`` are known."""
-        new = words - self.known.keys()
+        new = words.difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
             new = words
         decoded = [(w, w.decode()) for w in new]
+        if self.spelling:
+            cut = [(word, text, _PLAIN.fullmatch(text)) for word, text in decoded]
+            decoded = [(word, text) for word, text, found in cut if not found]
+            pieces = {piece for *_, found in cut if found for piece in found.groups()}
+            ids = {piece: self.merged(piece) for piece in pieces}
+            self.known.update((word, ids[found[1]] + ids[found[2]]) for word, _, found in cut if found)
         plain = [x for x in decoded if self.between and self.between not in x[1]]
         for word, ids in zip(rest := [x for x in decoded if not self.between or self.between in x[1]],
                              self.encode([x[1] for x in rest])):
@@ -82,10 +113,16 @@ class WordTokens:
                 begin = end + 1
 
 
+@lru_cache(maxsize=1)
+def word_tokens(content: str) -> WordTokens:
+    """One memory of words for all tasks that a Python worker runs in turn."""
+    return WordTokens(content)
+
+
 def _pieces(sent, window: int, end: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens, last = WordTokens(sent.value), np.array([end], "<u4").tobytes()
+        tokens, last = word_tokens(sent.value), np.array([end], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
