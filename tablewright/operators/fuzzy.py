@@ -46,7 +46,7 @@ def _counts(text):
 
 
 def fuzzy_keep(df: DataFrame, column: str, order_by: Sequence[str], threshold: float = 0.85,
-               window: int = 500, max_rounds: int = 10_000) -> DataFrame:
+               window: int = 500) -> DataFrame:
     """The rows a greedy fuzzy deduplication keeps (rows with a null value are
     always kept)."""
     norm = F.lower(F.trim(F.col(column)))
@@ -69,12 +69,12 @@ def fuzzy_keep(df: DataFrame, column: str, order_by: Sequence[str], threshold: f
     edges = close.select(F.col("a_pos").alias("i"), F.col("b_pos").alias("j"),
                          similarity_ratio("a_t", "b_t").alias("r")).where(F.col("r") >= threshold) \
         .select("i", "j").checkpoint(eager=True)
-    dropped = resolve_greedy(edges, max_rounds)
+    dropped = resolve_greedy(edges)
     kept_pos = numbered.join(dropped, "_pos", "left_anti")
     return kept_pos.drop("_pos").unionByName(df.where(F.col(column).isNull()))
 
 
-def resolve_greedy(edges: DataFrame, max_rounds: int, block: int = 20_000) -> DataFrame:
+def resolve_greedy(edges: DataFrame, block: int = 20_000) -> DataFrame:
     """(_pos) of dropped rows: j is dropped iff some earlier i with an edge to j
     is kept.
 
@@ -103,7 +103,7 @@ def resolve_greedy(edges: DataFrame, max_rounds: int, block: int = 20_000) -> Da
         return pd.DataFrame({"n": list(status.keys()), "kept": list(status.values())})
 
     prior = spark.createDataFrame([], schema)
-    for _ in range(max_rounds):
+    while True:
         # a row that is never a target keeps itself; earlier blocks' rows take last round's status
         inputs = e.join(prior.select(F.col("n").alias("i"), F.col("kept").alias("prior")), "i", "left")
         current = inputs.groupBy("blk").applyInPandas(solve, schema).checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.columns import columns_of, is_missing, type_label
 from tablewright.operators.joins import attach
-from tablewright.operators.profile import missing_counts, top_values, value_counts
+from tablewright.operators.profile import missing_counts, text_long, value_counts
 from tablewright.operators.stats import moments, quantiles
 
 CONSTANT_NUMBER = 0.0
@@ -146,6 +146,29 @@ def group_median_fill(df: DataFrame, column: str, group: str) -> DataFrame:
     return filled.withColumn(column, F.coalesce(F.col(column), F.lit(overall).cast("double")))
 
 
+def group_fill(df: DataFrame, group: str, numeric: Sequence[str], text: Sequence[str],
+               constant: str = CONSTANT_TEXT) -> DataFrame:
+    """Nulls take their group's mean (numbers, which become DOUBLE) or most frequent
+    value (text; ``constant`` when the group has none), ties to the smallest. What
+    is left takes the mean or most frequent value of the column as filled so far.
+    Rows with a null group key belong to no group."""
+    known = df.where(F.col(group).isNotNull())
+    means = known.groupBy(group).agg(*[F.avg(c).alias(f"_fill_{c}") for c in numeric])
+    counts = text_long(known, text, [group]).groupBy(group, "column_name", "value").agg(F.count("*").alias("n"))
+    modes = counts.groupBy(group).agg(*[
+        F.min_by("value", F.when(F.col("column_name") == c, F.struct(-F.col("n"), "value"))).alias(f"_fill_{c}")
+        for c in text])
+    filled = attach(attach(df, means, [group], null_safe=False), modes, [group], null_safe=False)
+    of_group = {c: F.when(F.col(group).isNotNull(), F.coalesce(F.col(f"_fill_{c}"), F.lit(constant))) for c in text}
+    filled = filled.withColumns(
+        {c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")) for c in numeric}
+        | {c: F.coalesce(F.col(c), of_group[c]) for c in text}).select(*df.columns)
+    mean, mode = column_means(filled, numeric), column_modes(filled, text)
+    return filled.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(mean[c]).cast("double")) for c in numeric}
+        | {c: F.coalesce(F.col(c), F.lit(mode[c] if mode[c] is not None else constant)) for c in text})
+
+
 def drop_sparse(df: DataFrame, col_threshold: float = 0.5, row_threshold: float = 0.2) -> DataFrame:
     """Drop columns whose null share exceeds ``col_threshold``, then rows whose
     null share over the remaining columns exceeds ``row_threshold``."""

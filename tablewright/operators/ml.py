@@ -31,6 +31,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,7 @@ from pyspark.sql import types as T
 from tablewright.functions.columns import is_floating
 from tablewright.operators.evaluate import classification_metrics
 from tablewright.operators.impute import column_medians, column_modes
+from tablewright.operators.regression import EPS_MAPE
 from tablewright.operators.stats import rank_within
 from tablewright.sources import versions
 
@@ -294,6 +296,67 @@ def compare_models(train: DataFrame, test: DataFrame, label: str, numeric: Seque
     return ranked, models
 
 
+def _penalised(l1: float, l2: float, spread: float) -> LinearRegression:
+    """Least squares: half the mean squared error plus l1·Σ|w| + l2/2·Σw². MLlib
+    divides the squared part by the target's standard deviation."""
+    total = l1 + l2 * spread
+    return LinearRegression(regParam=total, elasticNetParam=l1 / total if total else 0.0, standardization=False)
+
+
+def regressors(n: int, spread: float, seed: int = 42) -> dict:
+    """The regression candidates for ``n`` training rows whose target has the
+    standard deviation ``spread``. Ridge penalises the summed, lasso and elastic
+    net the mean squared error, each with strength 1."""
+    return {
+        "linear_regression": LinearRegression(),
+        "ridge": _penalised(0.0, 1.0 / n, spread),
+        "lasso": _penalised(1.0, 0.0, spread),
+        "elastic_net": _penalised(0.5, 0.5, spread),
+        "decision_tree": DecisionTreeRegressor(maxDepth=10, seed=seed),
+        "random_forest": RandomForestRegressor(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=100, maxDepth=10,
+                                               seed=seed),
+        "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, seed=seed),
+    }
+
+
+def regression_metrics(pred: DataFrame, label: str = "label") -> dict:
+    """r², rmse, mae and mape of ``prediction``."""
+    y, miss = F.col(label), F.col(label) - F.col("prediction")
+    r = pred.agg(F.avg(miss * miss).alias("mse"), F.var_pop(y).alias("var"), F.avg(F.abs(miss)).alias("mae"),
+                 F.avg(F.abs(miss) / F.greatest(F.abs(y), F.lit(EPS_MAPE))).alias("mape")).first()
+    return {"r2": 1 - r["mse"] / r["var"] if r["var"] else None, "rmse": math.sqrt(r["mse"]), "mae": r["mae"],
+            "mape": r["mape"]}
+
+
+def compare_regressors(df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str],
+                       seed: int = 42, candidates: dict | None = None):
+    """Fit every candidate on four fifths of the rows with a target and measure it on
+    the rest. A hash of the whole row decides its part, so copies stay together.
+    Returns (rows ranked by r², fitted models); a failing candidate gets an error
+    and null metrics, the others are unaffected."""
+    part = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(5))
+    known = df.where(F.col(target).isNotNull()).withColumn("_part", part)
+    train, test = known.where("_part > 0").drop("_part"), known.where("_part = 0").drop("_part")
+    prep = fit_preprocessing(train, numeric, categorical)
+    ready = prepared(prep, train, target)
+    ready_test = PipelineModel(prep.stages).transform(_with_label(test, target)).select("features", "label").cache()
+    size = ready.agg(F.count("*").alias("n"), F.stddev("label").alias("spread")).first()
+    rows, models = [], {}
+    for name, est in (candidates or regressors(size["n"], size["spread"] or 1.0, seed)).items():
+        row = {"model_name": name, "r2": None, "rmse": None, "mae": None, "mape": None, "error": None}
+        try:
+            model = est.fit(ready)
+            row |= regression_metrics(model.transform(ready_test))
+            models[name] = PipelineModel(prep.stages + [model])
+        except Exception as exc:
+            row["error"] = f"{type(exc).__name__}: {exc}"[:500]
+        rows.append(row)
+    ready.unpersist()
+    ready_test.unpersist()
+    ranked = sorted(rows, key=lambda r: (r["r2"] is None, -(r["r2"] or 0.0), r["model_name"]))
+    return [{**r, "rank": i} for i, r in enumerate(ranked, start=1)], models
+
+
 class FoldSet:
     """Stratified folds with preprocessing fitted on each fold's training part,
     prepared once and reused for every candidate scored on them."""

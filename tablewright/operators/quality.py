@@ -264,7 +264,8 @@ def _valid_regex(pattern: str | None) -> bool:
 
 
 def _violation(df: DataFrame, rule: Rule) -> Column:
-    """Row predicate: this row violates the rule (never NULL)."""
+    """Row predicate: this row violates the rule (never NULL). Nothing violates a
+    rule of unknown type or one without the parameter it needs."""
     if rule.column_name not in df.columns:
         return F.lit(True)
     c = F.col(rule.column_name)
@@ -286,7 +287,9 @@ def _violation(df: DataFrame, rule: Rule) -> Column:
             return F.lit(False)
         cond = c.isNotNull() & ~as_text(df, rule.column_name).rlike(f"^(?:{rule.regex_pattern})")
     elif kind == "allowed_values":
-        allowed = list(rule.allowed_values or ())
+        if rule.allowed_values is None:
+            return F.lit(False)
+        allowed = list(rule.allowed_values)
         cond = c.isNotNull() & ~as_text(df, rule.column_name).isin(allowed)
     elif kind == "type":
         text = as_text(df, rule.column_name)
@@ -299,7 +302,7 @@ def _violation(df: DataFrame, rule: Rule) -> Column:
             ok = F.lit(True)
         cond = c.isNotNull() & ~ok
     else:
-        raise ValueError(f"unknown rule type {kind!r} in rule {rule.rule_id}")
+        return F.lit(False)
     return F.coalesce(cond, F.lit(False))
 
 
@@ -337,6 +340,18 @@ def validate(df: DataFrame, rules: Sequence[Rule], id_column: str,
     return report, quarantine
 
 
+def rules_passed(df: DataFrame, rules: Sequence[Rule]) -> list[bool]:
+    """Whether no row violates each rule: one pass for the rules on single rows, and
+    counts per value, combined before they are shuffled, for uniqueness."""
+    unique = [r for r in rules if r.rule_type == "unique" and r.column_name in df.columns]
+    single = [r for r in rules if r not in unique]
+    broken = df.agg(F.lit(0), *[F.count_if(_violation(df, r)) for r in single]).first()[1:]
+    passed = {r.rule_id: n == 0 for r, n in zip(single, broken)}
+    for r in unique:
+        passed[r.rule_id] = (df.groupBy(r.column_name).count().agg(F.max("count")).first()[0] or 0) <= 1
+    return [passed[r.rule_id] for r in rules]
+
+
 def pass_rate(report: DataFrame) -> float:
     """100 × passed rules / rules, 2 dp; 100 when there are no rules."""
     row = report.agg(F.count("*").alias("n"), F.count_if("passed").alias("p")).first()

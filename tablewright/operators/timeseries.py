@@ -245,42 +245,65 @@ def adf(s: DataFrame, min_n: int = 20, key: str = KEY) -> DataFrame:
 FORECAST_SCHEMA = "series_key string, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double"
 
 
-def forecast(s: DataFrame, periods: int = 30, key: str = KEY, date: str = DATE,
-             weekly_order: int = 3, yearly_order: int = 6, ridge: float = 1.0) -> DataFrame:
-    """Daily forecast of each series for ``periods`` days: linear trend plus
-    weekly and yearly Fourier terms fitted by ridge least squares; bounds are
-    ±1.96 residual standard deviations. Weekly terms need two weeks of
-    history and yearly terms two years. One series is fitted per task."""
-    def features(days: np.ndarray, t0: float, span: float) -> np.ndarray:
-        cols = [np.ones_like(days), (days - t0) / span]
-        seasons = []
-        if span >= 14:
-            seasons.append((weekly_order, 7.0))
-        if span >= 730:
-            seasons.append((yearly_order, 365.25))
-        for order, per in seasons:
-            for k in range(1, order + 1):
-                cols += [np.sin(2 * np.pi * k * days / per), np.cos(2 * np.pi * k * days / per)]
+def _fit_seasons(ds: pd.Series, y: np.ndarray, weekly_order: int = 3, yearly_order: int = 6,
+                 ridge: float = 1.0):
+    """(forecast function of dates, residual standard deviation): linear trend plus
+    weekly and yearly Fourier terms fitted by ridge least squares. Weekly terms
+    need two weeks of history and yearly terms two years."""
+    def days_of(dates) -> np.ndarray:
+        return ((pd.Series(dates) - pd.Timestamp("1970-01-01")) / pd.Timedelta(days=1)).to_numpy(dtype=float)
+
+    days = days_of(ds)
+    t0, span = days[0], max(days[-1] - days[0], 1.0)
+
+    def features(at: np.ndarray) -> np.ndarray:
+        cols = [np.ones_like(at), (at - t0) / span]
+        for order, per, least in ((weekly_order, 7.0, 14), (yearly_order, 365.25, 730)):
+            for k in range(1, order + 1 if span >= least else 1):
+                cols += [np.sin(2 * np.pi * k * at / per), np.cos(2 * np.pi * k * at / per)]
         return np.column_stack(cols)
 
+    x = features(days)
+    reg = ridge * np.eye(x.shape[1])
+    reg[0, 0] = 0.0
+    beta = np.linalg.solve(x.T @ x + reg, x.T @ y)
+    return lambda dates: features(days_of(dates)) @ beta, float(np.sqrt(np.mean((y - x @ beta) ** 2)))
+
+
+def forecast(s: DataFrame, periods: int = 30, key: str = KEY, date: str = DATE) -> DataFrame:
+    """Daily forecast of each series for ``periods`` days; bounds are ±1.96 residual
+    standard deviations. One series is fitted per task."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         ds = pd.to_datetime(pdf["ds"])
-        days = ((ds - pd.Timestamp("1970-01-01")) / pd.Timedelta(days=1)).to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        t0, span = days[0], max(days[-1] - days[0], 1.0)
-        x = features(days, t0, span)
-        reg = ridge * np.eye(x.shape[1])
-        reg[0, 0] = 0.0
-        beta = np.linalg.solve(x.T @ x + reg, x.T @ y)
-        resid = y - x @ beta
-        sigma = float(np.sqrt(np.mean(resid ** 2))) if len(y) else 0.0
-        last = ds.iloc[-1].normalize()
-        future = pd.date_range(last + pd.Timedelta(days=1), periods=periods, freq="D")
-        fdays = ((future - pd.Timestamp("1970-01-01")) / pd.Timedelta(days=1)).to_numpy(dtype=float)
-        yhat = features(fdays, t0, span) @ beta
+        predict, sigma = _fit_seasons(ds, pdf["y"].to_numpy(dtype=float))
+        future = pd.date_range(ds.iloc[-1].normalize() + pd.Timedelta(days=1), periods=periods, freq="D")
+        yhat = predict(future)
         return pd.DataFrame({KEY: pdf[key].iloc[0], "ds": future, "yhat": yhat,
                              "yhat_lower": yhat - 1.96 * sigma, "yhat_upper": yhat + 1.96 * sigma})
 
     eligible = s.where(F.col("n") >= 3).select(F.col(key).alias(KEY), F.col(date).alias("ds"), "y")
     return eligible.groupBy(KEY).applyInPandas(run, FORECAST_SCHEMA)
+
+
+def forecast_backtest(s: DataFrame, days: int = 30, key: str = KEY, date: str = DATE) -> DataFrame:
+    """(series_key, n_train, n_test, train_end, mae, coverage): the forecast of each
+    series' last ``days`` days, made from the earlier readings alone, against what
+    was read. Fewer than three earlier readings give no forecast."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        ds = pd.to_datetime(pdf["ds"])
+        late = ds > ds.iloc[-1] - pd.Timedelta(days=days)
+        train, test = pdf[~late], pdf[late]
+        mae = coverage = None
+        if len(train) >= 3:
+            predict, sigma = _fit_seasons(ds[~late], train["y"].to_numpy(dtype=float))
+            miss = np.abs(test["y"].to_numpy(dtype=float) - predict(ds[late]))
+            mae, coverage = float(miss.mean()), float((miss <= 1.96 * sigma).mean())
+        return pd.DataFrame({KEY: [pdf[key].iloc[0]], "n_train": [len(train)], "n_test": [len(test)],
+                             "train_end": pd.Series([ds[~late].max()], dtype="datetime64[ns]"),
+                             "mae": pd.Series([mae], dtype="float64"),
+                             "coverage": pd.Series([coverage], dtype="float64")})
+
+    return s.select(F.col(key).alias(KEY), F.col(date).alias("ds"), "y").groupBy(KEY).applyInPandas(
+        run, "series_key string, n_train long, n_test long, train_end timestamp_ntz, mae double, coverage double")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import charts, correlate, distribution, insights
 from tablewright.plans.common import CLEAN_APPLICATIONS_SQL
+from tablewright.session import fresh_path
 from tablewright.sources.tables import APPLICATION_NUMERIC, applications
 
 IDS = ["application_id", "loaded_at"]
@@ -23,6 +24,18 @@ def heatmap_category_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("mean_loan_amount", "mean_amount")
 
 
+def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the dashboard's scatter, line and treemap charts. Whether each
+    chart can be drawn, and why not, is written as a table under the shared folder."""
+    df = applications(spark, data_dir)
+    root = fresh_path(spark, "charts")
+    tree, refused = charts.treemap_points(df, "status", "loan_amount")
+    spark.createDataFrame([("scatter", None), ("line", None), ("treemap", refused)], "chart string, refused string") \
+        .write.parquet(root)
+    return charts.scatter_points(df, "credit_score", "interest_rate").unionByName(
+        charts.line_points(df, "loan_amount", ["submitted_at", "loaded_at", "application_id"])).unionByName(tree)
+
+
 def histogram_credit_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width histogram of credit scores."""
     return distribution.histogram(applications(spark, data_dir), "credit_score")
@@ -265,3 +278,20 @@ SELECT application_id, loaded_at, column_name, value, z, least(1.0, z / 5) AS sc
        CASE WHEN z > 3 THEN 'zscore' ELSE 'iqr' END AS method, expected_low, expected_high
 FROM j WHERE z > 3 OR value < expected_low OR value > expected_high
 """
+
+
+# dashboard_charts: points of three charts; a treemap needs totals of zero and more, one above
+DASHBOARD_CHARTS_SQL = f"""
+WITH r AS ({CLEAN_APPLICATIONS_SQL}),
+t AS (SELECT status, sum(loan_amount) AS y FROM r GROUP BY status)
+SELECT 'scatter' AS chart, NULL::BIGINT AS pos, credit_score::DOUBLE AS x_number, NULL::TIMESTAMP AS x_time,
+       NULL::VARCHAR AS label, interest_rate::DOUBLE AS y
+FROM r WHERE credit_score IS NOT NULL AND interest_rate IS NOT NULL
+UNION ALL SELECT 'line', row_number() OVER (ORDER BY submitted_at, loaded_at, application_id), NULL, submitted_at,
+       NULL, loan_amount FROM r WHERE loan_amount IS NOT NULL
+UNION ALL SELECT 'treemap', NULL, NULL, NULL, coalesce(status, (
+         SELECT repeat('_', k::INTEGER) || '(Missing)' FROM range(0, 9) AS g(k)
+         WHERE repeat('_', k::INTEGER) || '(Missing)' NOT IN (SELECT status FROM t WHERE status IS NOT NULL)
+         ORDER BY k LIMIT 1)), y
+FROM t WHERE (SELECT coalesce(min(y), 0) >= 0 AND max(y) > 0 FROM t)
+"""

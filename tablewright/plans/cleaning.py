@@ -77,6 +77,17 @@ def group_impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.group_median_fill(df, "income", "branch_code")
 
 
+BY_CATEGORY_NUMERIC = ["age", "income", "credit_score", "loan_amount", "term_months", "employment_years",
+                       "dti_ratio", "interest_rate"]
+
+
+def impute_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications with a known outcome, their gaps filled from the same category."""
+    df = applications(spark, data_dir).where(F.col("defaulted").isNotNull()).select(
+        "application_id", "loaded_at", "category", "employer", "city", *BY_CATEGORY_NUMERIC, "defaulted")
+    return impute.group_fill(df, "category", BY_CATEGORY_NUMERIC, ["employer", "city"])
+
+
 def drop_sparse_columns_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns with over half missing dropped, then rows with over 20 % missing;
     NaN/±Infinity count as missing but kept values are unchanged."""
@@ -446,3 +457,22 @@ def fuzzy_dedup_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablewright.operators import fuzzy
     raw = applications(spark, data_dir, clean=False)
     return fuzzy.fuzzy_keep(raw, "employer", ORDER, 0.85, 500)
+
+
+_MODE_BY_CATEGORY = """
+SELECT category, {c} AS m_{c} FROM r WHERE category IS NOT NULL AND {c} IS NOT NULL GROUP BY category, {c}
+QUALIFY row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, {c}) = 1"""
+_FILL_MEAN = "coalesce({c}::DOUBLE, CASE WHEN category IS NOT NULL THEN avg({c}) OVER (PARTITION BY category) END) AS {c}"
+_FILL_MODE = "coalesce({c}, CASE WHEN category IS NOT NULL THEN coalesce(m_{c}, 'Missing') END) AS {c}"
+_MODE = "coalesce({c}, (SELECT {c} FROM f WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1), 'Missing') AS {c}"
+
+# impute_by_category: mean or most frequent value of the category, then of the filled column
+IMPUTE_BY_CATEGORY_SQL = f"""
+WITH r AS (SELECT * FROM ({CLEAN_APPLICATIONS_SQL}) WHERE defaulted IS NOT NULL),
+me AS ({_MODE_BY_CATEGORY.format(c="employer")}), mc AS ({_MODE_BY_CATEGORY.format(c="city")}),
+f AS (SELECT application_id, loaded_at, category, {", ".join(_FILL_MODE.format(c=c) for c in ("employer", "city"))},
+             {", ".join(_FILL_MEAN.format(c=c) for c in BY_CATEGORY_NUMERIC)}, defaulted
+      FROM r LEFT JOIN me USING (category) LEFT JOIN mc USING (category))
+SELECT application_id, loaded_at, category, {", ".join(_MODE.format(c=c) for c in ("employer", "city"))},
+       {", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in BY_CATEGORY_NUMERIC)}, defaulted FROM f
+"""

@@ -28,7 +28,7 @@ SERVING_FEATURES = [f for f in MODEL_FEATURES if f != "interest_rate"]
 
 def model_root(spark: SparkSession, data_dir: str, purpose: str = "default") -> str:
     """Registry folder of the models trained on one data folder for one purpose."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "models", digest, purpose)
 
 
@@ -79,6 +79,21 @@ def train_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "roc_auc double, error string")
 
 
+def compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of every regression candidate for the loan amount; the best is saved."""
+    target = "loan_amount"
+    numeric = [c for c in NUMERIC if c != target]
+    df = applications(spark, data_dir).select(*IDS, *numeric, *CATEGORICAL, target)
+    ranked, fitted = ml.compare_regressors(df, target, numeric, CATEGORICAL)
+    best = ranked[0]
+    if best["model_name"] in fitted:
+        ml.save_model(spark, model_root(spark, data_dir, target), fitted[best["model_name"]], best["model_name"],
+                      [*numeric, *CATEGORICAL], [], {k: best[k] for k in ("r2", "rmse", "mae", "mape")})
+    return spark.createDataFrame(
+        [tuple(r[c] for c in ("model_name", "rank", "r2", "rmse", "mae", "mape", "error")) for r in ranked],
+        "model_name string, rank int, r2 double, rmse double, mae double, mape double, error string")
+
+
 def serving_model(spark: SparkSession, data_dir: str):
     """The active scoring model (trained on the request features), trained and
     registered first when the registry is empty."""

@@ -90,3 +90,12 @@ def flatten(df: DataFrame, body: str = "body") -> tuple[DataFrame, DataFrame]:
         F.try_to_timestamp(F.col("r.reported_at")).alias("reported_at"),
     )
     return flat, quarantine
+
+
+def latest_reports(flat: DataFrame) -> DataFrame:
+    """One row per applicant: the report with the latest ``reported_at`` (none is
+    oldest), then the greatest payload and position."""
+    cols = ["bureau_name", "bureau_score", "inquiries_6m", "total_balance", "past_due_accounts", "reported_at"]
+    newest = F.max_by(F.struct(*cols), F.struct("reported_at", "payload_id", "record_pos"))
+    return flat.where(F.col("applicant_ref").isNotNull()).groupBy("applicant_ref").agg(newest.alias("_r")) \
+        .select("applicant_ref", "_r.*")
