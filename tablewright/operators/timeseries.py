@@ -270,13 +270,14 @@ def _fit_seasons(ds: pd.Series, y: np.ndarray, weekly_order: int = 3, yearly_ord
     return lambda dates: features(days_of(dates)) @ beta, float(np.sqrt(np.mean((y - x @ beta) ** 2)))
 
 
-def forecast(s: DataFrame, periods: int = 30, key: str = KEY, date: str = DATE) -> DataFrame:
+def forecast(s: DataFrame, periods: int = 30, key: str = KEY, date: str = DATE,
+             weekly_order: int = 3, yearly_order: int = 6, ridge: float = 1.0) -> DataFrame:
     """Daily forecast of each series for ``periods`` days; bounds are ±1.96 residual
     standard deviations. One series is fitted per task."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         ds = pd.to_datetime(pdf["ds"])
-        predict, sigma = _fit_seasons(ds, pdf["y"].to_numpy(dtype=float))
+        predict, sigma = _fit_seasons(ds, pdf["y"].to_numpy(dtype=float), weekly_order, yearly_order, ridge)
         future = pd.date_range(ds.iloc[-1].normalize() + pd.Timedelta(days=1), periods=periods, freq="D")
         yhat = predict(future)
         return pd.DataFrame({KEY: pdf[key].iloc[0], "ds": future, "yhat": yhat,
