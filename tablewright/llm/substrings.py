@@ -12,7 +12,8 @@ copy of an earlier text every window is a repeat, so copies are not counted.
 
 Defined cases: null texts count as empty; shorter texts have no window; rows
 without an id keep their words; rows that share an id are each compared with
-other ids and with themselves, not with each other.
+other ids and with themselves, not with each other. What is known of an id is
+therefore told by the hashes of its windows, which each row looks up in its own text.
 """
 
 from __future__ import annotations
@@ -53,6 +54,13 @@ def _firsts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, times[back]
 
 
+def _among(hashes: np.ndarray, listed: pa.ListScalar) -> np.ndarray:
+    """Which hashes are in the list; a null list is empty."""
+    if listed.values is None:
+        return np.zeros(len(hashes), bool)
+    return np.isin(hashes.view(np.int64), listed.values.to_numpy())
+
+
 class _Windows:
     """One text's words with the windows that may repeat."""
 
@@ -65,21 +73,18 @@ class _Windows:
         if len(self.places):
             self.first, self.times = _firsts(self.half[self.places])
 
-    def candidates(self, lone: list[int] | None) -> np.ndarray:
-        """Starts of full windows whose half is not in ``lone``, the ones that stand nowhere else."""
+    def candidates(self, lone: pa.ListScalar) -> np.ndarray:
+        """Starts of full windows whose half's hash is not in ``lone``, the ones that stand nowhere else."""
         if not len(self.places):
             return self.places
         repeated = np.zeros(len(self.half), bool)
         repeated[self.places] = True
-        if lone is not None:
-            alone = np.zeros(len(self.half), bool)
-            alone[np.asarray(lone, np.int64)] = True
-            repeated[self.places[(self.times == 1) & alone[self.places]]] = False
+        repeated[self.places[(self.times == 1) & _among(self.half[self.places], lone)]] = False
         return np.flatnonzero(repeated[self.by])
 
-    def full(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two hashes of the full window at each start."""
-        return tuple(window_hashes(self.hashes, self.length, salt)[starts] for salt in (0, 1))
+    def full(self, starts: np.ndarray, salt: int = 0) -> np.ndarray:
+        """Hash of the full window at each start."""
+        return window_hashes(self.hashes, self.length, salt)[starts]
 
 
 def _half_rows(length: int):
@@ -87,19 +92,16 @@ def _half_rows(length: int):
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                ids, values, places = [], [], []
+                ids, values = [], []
                 for i, text, copy in zip(part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist()):
                     if copy or i is None:
                         continue
                     w = _Windows(text, length)
                     if len(w.places):
-                        where = w.places[w.first]
-                        ids.append(np.full(len(where), i, np.int64))
-                        values.append(w.half[where].view(np.int64))
-                        places.append(where.astype(np.int32))
+                        ids.append(np.full(len(w.first), i, np.int64))
+                        values.append(w.half[w.places[w.first]].view(np.int64))
                 if ids:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(x)) for x in (values, ids, places)], ["h", "id", "pos"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (values, ids)], ["h", "id"])
     return rows
 
 
@@ -108,21 +110,20 @@ def _full_rows(length: int):
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                out: list[list[np.ndarray]] = [[], [], [], []]
+                out: list[list[np.ndarray]] = [[], [], []]
                 for i, text, copy, lone in zip(
                         part.column(0).to_pylist(), texts(part.column(1)), part.column(2).to_pylist(), part.column(3)):
                     if copy or i is None:
                         continue
                     w = _Windows(text, length)
-                    starts = w.candidates(lone.as_py())
+                    starts = w.candidates(lone)
                     if len(starts):
-                        h, g = w.full(starts)
-                        first, _ = _firsts(h)
-                        for x, y in zip(out, (h[first].view(np.int64), g[first].view(np.int64),
-                                              np.full(len(first), i, np.int64), starts[first].astype(np.int32))):
+                        h, first = np.unique(w.full(starts), return_index=True)
+                        g = w.full(starts[first], 1)
+                        for x, y in zip(out, (h.view(np.int64), g.view(np.int64), np.full(len(first), i, np.int64))):
                             x.append(y)
                 if out[0]:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["h", "g", "id", "pos"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["h", "g", "id"])
     return rows
 
 
@@ -144,11 +145,12 @@ def _kept(length: int):
                         continue
                     w = _Windows(text, length)
                     own, stays = (text or b"").split(), np.ones(len(w.hashes), bool)
-                    starts = w.candidates(lone.as_py()) if i is not None else w.places[:0]
+                    starts = w.candidates(lone) if i is not None else w.places[:0]
                     if len(starts):
                         repeat = np.zeros(len(own) + 1, np.int64)
                         repeat[starts] = 1
-                        repeat[np.asarray(new.as_py() or [], np.int64)] = 0
+                        h, first = np.unique(w.full(starts), return_index=True)
+                        repeat[starts[first[_among(h, new)]]] = 0
                         edges = repeat.copy()
                         edges[length:] -= repeat[:-length]
                         stays = np.cumsum(edges)[:-1] == 0
@@ -167,8 +169,8 @@ def remove_repeated_windows(
     """(id, n_words, n_removed, kept): every text without its repeats, words joined by one space.
 
     One plan: halves are counted, those that stand in one text alone go back to
-    it, the other ones' full windows are counted, and those that start first go
-    back likewise. Texts are shuffled once by id, and both steps read that shuffle.
+    its id, the other ones' full windows are counted, and each goes back to the
+    smallest id that has it. Texts are shuffled once by id, and both steps read that shuffle.
     """
     if length < 2:
         raise ValueError("a window has two words at least")
@@ -177,18 +179,19 @@ def remove_repeated_windows(
         "id", F.xxhash64("text").alias("h"), F.xxhash64(F.lit(1), "text").alias("g"))
     copies = marks.join(
         marks.groupBy("h", "g").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1"),
-        ["h", "g"]).where("id > first").select("id", F.lit(True).alias("copy")).distinct()
-    known = source.join(copies.hint("merge"), "id", "left").select("id", "text", "copy")
+        ["h", "g"]).where("id > first").groupBy("id").agg(F.collect_set("h").alias("copies"))
+    known = source.join(copies.hint("merge"), "id", "left").select(
+        "id", "text", F.when(F.col("copies").isNotNull(), F.array_contains("copies", F.xxhash64("text"))).alias("copy"))
     lone = (
-        known.mapInArrow(_half_rows(length), "h long, id long, pos int")
-        .groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.min("pos").alias("pos"))
-        .where("n = 1").groupBy("id").agg(F.collect_list("pos").alias("lone"))
+        known.mapInArrow(_half_rows(length), "h long, id long")
+        .groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
+        .where("n = 1").groupBy("id").agg(F.collect_list("h").alias("lone"))
     )
     known = known.join(lone.hint("merge"), "id", "left").select("id", "text", "copy", "lone")
     new = (
-        known.mapInArrow(_full_rows(length), "h long, g long, id long, pos int")
-        .groupBy("h", "g").agg(F.min_by("pos", "id").alias("pos"), F.min("id").alias("id"))
-        .groupBy("id").agg(F.collect_list("pos").alias("new"))
+        known.mapInArrow(_full_rows(length), "h long, g long, id long")
+        .groupBy("h", "g").agg(F.min("id").alias("id"))
+        .groupBy("id").agg(F.collect_list("h").alias("new"))
     )
     return known.join(new.hint("merge"), "id", "left").select("id", "text", "copy", "lone", "new").mapInArrow(
         _kept(length), "id long, n_words long, n_removed long, kept string")

@@ -72,6 +72,20 @@ def test_repeated_windows_match_brute_force(spark, corpus):
     assert sum(v[1] for v in expected.values()) > 1000
 
 
+def test_repeated_windows_of_rows_that_share_an_id(spark):
+    """Each row is compared with other ids and with itself, whatever else its id holds."""
+    rng = random.Random(6)
+    first, passage = prose(rng, 60), prose(rng, 25)
+    long, short, like = prose(rng, 90), prose(rng, 22), prose(rng, 90)
+    rows = [(1, first), (1, passage + short), (2, long + passage), (2, short), (2, first), (2, like),
+            (2, like[:5] + passage + long[:30]), (3, like + like), (3, long[:30])]
+    gone = [0, 0, 25, 22, 60, 0, 25, 180, 30]
+    found = substrings.remove_repeated_windows(documents(spark, [(i, " ".join(own)) for i, own in rows])).collect()
+    kept = [long, [], [], like, like[:5] + long[:30], [], []]
+    expected = [(i, len(own), n, " ".join(k)) for (i, own), n, k in zip(rows, gone, [first, passage + short, *kept])]
+    assert sorted(tuple(r) for r in found) == sorted(expected)
+
+
 def brute_groups(corpus):
     sets = {}
     for i, text in corpus:
