@@ -9,7 +9,7 @@ a value has the same pseudonym in every text, and whoever has the key can undo i
 
 Defined cases: null texts stay null; texts without such values stay as they are;
 numbers and dates that fail validation (an address part over 255, 31 February)
-stay as well.
+stay as well; of values that stand side by side each has its own pseudonym.
 """
 
 from __future__ import annotations
@@ -36,6 +36,32 @@ _VALUES = re.compile(
     r"|(?P<phone>\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4})(?!\w)"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?<!\w)(?P<token>(?=[0-9A-Fa-f]*\d)(?=[0-9A-Fa-f]*[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}))(?!\w)")
+#: What follows when a number was cut out of an address, a decimal, a date or a mail address.
+_CUT = re.compile(r"[./-]\d|[\w.%+-]*@")
+_CARD_FORMS = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}")
+
+
+def _end(text: str, match: re.Match) -> int:
+    """Where a value ends. Telephone and card numbers may have taken groups of digits from what follows.
+
+    Only forms are looked at that pseudonyms keep, so that values are found again when they are undone.
+    """
+    kind, start = match.lastgroup, match.start()
+    if kind not in ("phone", "card"):
+        return match.end()
+
+    def rank(end: int) -> tuple[bool, bool, bool, int]:
+        value = text[start:end]
+        usual = _CARD_FORMS.fullmatch(value) if kind == "card" else value[1] == "1" and size[end] == 11
+        apart = not text[end + 1 : end + 2].isdigit() or _VALUES.match(text, end + 1)
+        return bool(usual), not _CUT.match(text, end), bool(apart), end
+
+    size = {start + run.end(): sum(c.isdigit() for c in match[0][: run.end()]) for run in re.finditer(r"\d+", match[0])}
+    least, most = (13, 19) if kind == "card" else (7 + len(re.match(r"\+(\d+)", match[0])[1]), 15)
+    ends = [end for end, n in size.items() if least <= n <= most]
+    if kind == "card":
+        ends = [end for end in ends if not _CUT.match(text, end)] or ends
+    return max(ends, key=rank, default=match.end())
 
 
 def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -132,15 +158,15 @@ def _renamed(name: str, key: bytes, back: bool) -> str:
 def pseudonymised(text: str, key: bytes, back: bool = False, known: dict | None = None) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
     known = BoundedCache(lambda x: pseudonym(*x, key, back)) if known is None else known
-    count = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal count
-        other = known[match.lastgroup, match[0]]
+    count, done, out = 0, 0, []
+    while match := _VALUES.search(text, done):
+        end = _end(text, match)
+        value = text[match.start() : end]
+        other = known[match.lastgroup, value]
         count += other is not None
-        return match[0] if other is None else other
-
-    return _VALUES.sub(new, text), count
+        out += [text[done : match.start()], value if other is None else other]
+        done = end
+    return "".join([*out, text[done:]]), count
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:

@@ -75,6 +75,24 @@ def test_pseudonyms_keep_format_and_can_be_undone():
     assert "Not: 999.1.1.1, 2023-02-30, 12345, v1.2.3" in new and "@mail.example.com" in new and "Jo.Doe7" not in new
 
 
+def test_values_side_by_side_have_their_own_pseudonyms():
+    """Every value looks the same beside another one as it does alone, and can be undone there."""
+    key = b"made up for this test"
+    phones = ["+1 (826) 555-4081", "+44 20 7946 0958", "+33 1 23 45 67 89"]
+    cards = ["4539 1488 0343 6467", "4539148803436467", "4539-1488-0343-6467", "4539 1488 0343 6467 123"]
+    others = ["190.137.223.204", "2024-02-29", "29/02/2024", "12.jo@mail.example.com"]
+    alone = {v: pseudonyms.pseudonymised(v, key)[0] for v in phones + cards + others}
+    assert all(v != new for v, new in alone.items())
+    for left in phones + cards:
+        for right in phones + cards + others:
+            new, count = pseudonyms.pseudonymised(f"{left} {right} x", key)
+            assert (new, count) == (f"{alone[left]} {alone[right]} x", 2)
+            assert pseudonyms.pseudonymised(new, key, back=True) == (f"{left} {right} x", 2)
+    for text in ("+1 (826) 555-4081 12 times", "4539 1488 0343 6467 12 times", "4539148803436467 3.5 times"):
+        value, rest = re.fullmatch(r"(.*\d{4})( .* times)", text).groups()
+        assert pseudonyms.pseudonymised(text, key) == (alone[value] + rest, 1)
+
+
 def test_feistel_network_is_a_permutation():
     for size in (1, 2, 10, 777):
         image = [pseudonyms.permuted(x, size, b"k", "t") for x in range(size)]
