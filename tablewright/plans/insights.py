@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import charts, correlate, forest, insights, profile, quality
+from tablewright.operators import charts, correlate, distribution, forest, insights, profile, quality
 from tablewright.operators import timeseries as ts
 from tablewright.operators.evaluate import leaderboard
 from tablewright.session import fresh_path
@@ -167,6 +168,15 @@ def full_insight_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "section string, rank int, item string, detail string")
 
 
+def distributions(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Histogram bins and box figures of every column; columns without values have none."""
+    bins = [distribution.histogram(df, c).select(F.lit(c).alias("column_name"), "*") for c in columns]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in columns])))
+    boxes = distribution.box_stats(long, "x", "name").withColumnRenamed("name", "column_name")
+    return reduce(DataFrame.unionAll, bins), boxes
+
+
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report section written as a table from one cached scan; returns
     the index of sections (name, rows, location)."""
@@ -183,12 +193,15 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         ("missing cells", float(s["missing_pct"]), "WARNING" if s["missing_pct"] > 5 else "OK"),
         ("duplicate rows", float(s["duplicate_rows"]), "WARNING" if s["duplicate_rows"] > 0 else "OK")],
         "kpi string, value double, status string")
+    bins, boxes = distributions(df, APPLICATION_NUMERIC)
     sections = {
         "overview": summary,
         "quality": quality.quality_score(df, raw=applications(spark, data_dir, clean=False)),
         "statistics": profile.describe_numeric(df, APPLICATION_NUMERIC),
         "correlations": correlate.pearson_matrix(df, APPLICATION_NUMERIC),
-        "distributions": charts.grouped_agg(df, "category", "loan_amount"),
+        "distributions": bins,
+        "boxes": boxes,
+        "loan_totals": charts.grouped_agg(df, "category", "loan_amount"),
         "outliers": quality.outlier_report(df, APPLICATION_NUMERIC),
         "categories": profile.categorical_summary(df, APPLICATION_TEXT, ["is_existing_customer"]),
         "models": leaderboard(acc, "accuracy", ["model_name", "model_version"]),

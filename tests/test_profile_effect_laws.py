@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_to_pandas
 from tablewright.operators import explain, timeseries
-from tablewright.plans import quality, recipes
+from tablewright.plans import insights, quality, recipes
 from tablewright.sources import delimited, user_sql
 
 
@@ -68,6 +68,15 @@ def test_feature_effects_add_up(spark):
     assert out["scaled"].dropna().astype(float).between(-1, 1).all()
 
 
+def test_distributions_cover_every_column(spark):
+    df = spark.createDataFrame([(float(i), i % 4, None) for i in range(100)], "x double, n int, gap double")
+    bins, boxes = insights.distributions(df, ["x", "n", "gap"])
+    counts = {r["column_name"]: r["n"] for r in bins.groupBy("column_name").agg(F.sum("count").alias("n")).collect()}
+    assert counts == {"x": 100, "n": 100}
+    figures = {r["column_name"]: (r["min"], r["median"], r["max"]) for r in boxes.collect()}
+    assert figures == {"x": (0.0, 49.5, 99.0), "n": (0.0, 1.5, 3.0)}
+
+
 def test_pass_rate_agrees_with_the_report(spark):
     report = quality.validate_with_rules(spark, data_dir("odd")).collect()
     row = quality.validation_pass_rate(spark, data_dir("odd")).first()
