@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontaminate, lines, near_duplicates, packing, pseudonyms, sharding, substrings
-from tablewright.llm import toxicity, vector_search, web_archives
+from tablewright.llm import decontaminate, lines, mixing, near_duplicates, packing, phrases, pseudonyms, sharding
+from tablewright.llm import substrings, toxicity, vector_search, web_archives
 from tablewright.sources.tables import read_table
 
 SHARDS = 8
@@ -81,3 +81,14 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.with_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most unexpectedly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources at their target weights takes of every document."""
+    return mixing.mixed_sizes(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
