@@ -39,7 +39,7 @@ from tablewright.llm.words import texts, window_hashes, word_hashes
 #: Bits of a bitmap, of which Spark builds 32768 at a time.
 BITS = 1 << 26
 #: Bytes of text that a task works on at a time; a longer document is one part.
-PART = 1 << 23
+PART = 1 << 21
 #: Phrases of each language above the first frontier, for each one asked for, and the growth of that number.
 WIDTH, GROWTH = 2, 4
 #: Ranges in which the best phrases of one language are first picked.
