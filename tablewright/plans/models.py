@@ -289,12 +289,12 @@ def lof_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density clusters (eps 0.5, 5 samples) of standardised credit score and debt ratio."""
-    from tablewright.operators import neighbors
+    from tablewright.operators import density, neighbors
     df = applications(spark, data_dir)
     rows = df.select(*IDS, *[F.col(c).cast("double").alias(c) for c in DBSCAN_FEATURES]).dropna()
     z = cluster.standardise(rows, DBSCAN_FEATURES).select(*IDS, *[F.col(f"{c}__z").alias(c) for c in DBSCAN_FEATURES])
     pts = neighbors.collapse(z, DBSCAN_FEATURES).cache()
-    lab = neighbors.dbscan(pts, 0.5, 5)
+    lab = density.density_clusters(pts, 0.5, 5)
     return z.join(pts.select("pid", *DBSCAN_FEATURES), DBSCAN_FEATURES).join(lab, "pid") \
         .select(*IDS, "is_core", F.col("cluster").cast("int").alias("cluster"))
 
@@ -321,6 +321,56 @@ def agglomerative_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> Da
         .withColumn("pct", F.round(100.0 * F.col("size") / F.lit(total), 1)).orderBy("method", "cluster")
 
 
+def _density_labels(z: DataFrame, features: list[str]) -> DataFrame:
+    from tablewright.operators import density, neighbors
+    points = neighbors.collapse(z, features).checkpoint()
+    labels = density.density_clusters(points, 0.5, 5)
+    return z.join(points.select("pid", *features).join(labels, "pid").drop("pid", "is_core"), features)
+
+
+def clusterings(k: int = 3) -> dict:
+    """The algorithms on offer: functions that add ``cluster`` to standardised rows."""
+    from tablewright.operators import birch
+    return {
+        "agglomerative": lambda z, f: cluster.hierarchical(z, f, k, ["ward"]).drop("method"),
+        "birch": lambda z, f: birch.birch_labels(z, f, k),
+        "dbscan": _density_labels,
+        "kmeans": lambda z, f: cluster.kmeans_labels(z, f, k),
+        "mini_batch_kmeans": lambda z, f: cluster.mini_batch_labels(z, f, k),
+    }
+
+
+def compare_clusterings(spark: SparkSession, data_dir: str, algorithms: dict | None = None) -> DataFrame:
+    """Complete applications clustered by each algorithm, ranked by silhouette.
+
+    Every row's cluster is written under the shared folder, one part for each
+    algorithm. An algorithm that fails is reported with its error; the others go on.
+    """
+    from tablewright.operators.silhouette import silhouette
+    z = [f"{c}__z" for c in CLUSTER_FEATURES]
+    rows = applications(spark, data_dir).select(*IDS, *[F.col(c).cast("double").alias(c) for c in CLUSTER_FEATURES]).dropna(
+        subset=CLUSTER_FEATURES)
+    rows = cluster.standardise(rows, CLUSTER_FEATURES).select(*IDS, *z).checkpoint()
+    folder = fresh_path(spark, "clusterings")
+    found = []
+    for name, labels in (algorithms or clusterings()).items():
+        try:
+            path = os.path.join(folder, f"algorithm={name}")
+            labels(rows, z).select(*IDS, *z, F.col("cluster").cast("int").alias("cluster")).write.parquet(path)
+            table = spark.read.parquet(path)
+            clustered = table.where("cluster >= 0")
+            scores = cluster.validity_indices(clustered, "cluster", z)
+            value = silhouette(clustered, "cluster", z, tolerance=0.015)[0]
+            found.append((name, scores["k"], table.count() - scores["n"], value, scores["calinski_harabasz"], scores["davies_bouldin"], None))
+        except Exception as error:  # one algorithm must not end the comparison
+            found.append((name, None, None, None, None, None, f"{type(error).__name__}: {str(error)[:500]}"))
+    found.sort(key=lambda r: (r[3] is None, -(r[3] or 0), r[0]))
+    return spark.createDataFrame(
+        [(r[0], None if r[-1] else i + 1, *r[1:]) for i, r in enumerate(found)],
+        "algorithm string, rank int, n_clusters int, noise_points long, silhouette double, calinski_harabasz double, "
+        "davies_bouldin double, error string")
+
+
 def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
     """Ten-trial model-based search of forest size (30–150), depth (3–15) and
     minimum split size (2–10): four seeded random trials, then each next trial
