@@ -1,5 +1,5 @@
 """Missing-value handling: null-share drops, statistic fills, group fills,
-forward/backward fills.
+forward and backward fills, and a fill that follows a choice for each column.
 
 All column statistics of one fill come from a single fused aggregate; only
 those few values are read back to build the fill expressions.
@@ -17,10 +17,13 @@ from tablewright.functions.columns import columns_of, is_missing, type_label
 from tablewright.operators.joins import attach
 from tablewright.operators.profile import missing_counts, text_long, value_counts
 from tablewright.operators.stats import moments, quantiles
+from tablewright.session import shared_dir
 
 CONSTANT_NUMBER = 0.0
 CONSTANT_TEXT = "Missing"
 FILLS = {"median", "mean", "mode", "most_frequent", "constant"}
+CARRIES = {"ffill": "forward", "forward": "forward", "bfill": "backward", "backward": "backward"}
+GROUP_FILLS = {"group_mean", "group_median", "group_mode"}
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
@@ -153,12 +156,16 @@ def group_fill(df: DataFrame, group: str, numeric: Sequence[str], text: Sequence
     is left takes the mean or most frequent value of the column as filled so far.
     Rows with a null group key belong to no group."""
     known = df.where(F.col(group).isNotNull())
-    means = known.groupBy(group).agg(*[F.avg(c).alias(f"_fill_{c}") for c in numeric])
-    counts = text_long(known, text, [group]).groupBy(group, "column_name", "value").agg(F.count("*").alias("n"))
-    modes = counts.groupBy(group).agg(*[
-        F.min_by("value", F.when(F.col("column_name") == c, F.struct(-F.col("n"), "value"))).alias(f"_fill_{c}")
-        for c in text])
-    filled = attach(attach(df, means, [group], null_safe=False), modes, [group], null_safe=False)
+    filled = df
+    if numeric:
+        means = known.groupBy(group).agg(*[F.avg(c).alias(f"_fill_{c}") for c in numeric])
+        filled = attach(filled, means, [group], null_safe=False)
+    if text:
+        counts = text_long(known, text, [group]).groupBy(group, "column_name", "value").agg(F.count("*").alias("n"))
+        modes = counts.groupBy(group).agg(*[
+            F.min_by("value", F.when(F.col("column_name") == c, F.struct(-F.col("n"), "value"))).alias(f"_fill_{c}")
+            for c in text])
+        filled = attach(filled, modes, [group], null_safe=False)
     of_group = {c: F.when(F.col(group).isNotNull(), F.coalesce(F.col(f"_fill_{c}"), F.lit(constant))) for c in text}
     filled = filled.withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.col(f"_fill_{c}")) for c in numeric}
@@ -190,5 +197,87 @@ def forward_fill(df: DataFrame, column: str, partition_by: Sequence[str],
     return df.withColumn(column, F.coalesce(F.col(column), before, after))
 
 
+def carry_fill(df: DataFrame, directions: dict[str, str], order_by: Sequence[str]) -> DataFrame:
+    """Nulls take a neighbouring value of the whole table in the order of ``order_by``.
+
+    ``forward`` takes the last value before the gap, lacking one the first after it;
+    ``backward`` the other way round. The order is dealt to tasks in ranges; each range
+    hands on its first and last value of every column, one row a range, so a gap may
+    span any number of ranges. Rows equal in ``order_by`` stand in no fixed order.
+    """
+    shared_dir(df.sparkSession)
+    columns = list(directions)
+    placed = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn(
+        "_at", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_at", 33)).checkpoint()
+    known = {c: F.when(F.col(c).isNotNull(), F.col("_at")) for c in columns}
+    ends = placed.groupBy("_range").agg(*[F.max_by(c, known[c]).alias(f"_last_{c}") for c in columns],
+                                        *[F.min_by(c, known[c]).alias(f"_first_{c}") for c in columns])
+
+    def nearest(order: F.Column, last: int, name: str, *keys: str) -> list[F.Column]:
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, last)
+        return [F.last(name.format(c), ignorenulls=True).over(before) for c in columns]
+
+    handed = ends.select("_range", *[
+        x.alias(f"{side}{c}") for side, order, name in (
+            ("_far_before_", F.asc("_range"), "_last_{}"), ("_far_after_", F.desc("_range"), "_first_{}"))
+        for c, x in zip(columns, nearest(order, -1, name))])
+    near = placed.select("*", *[
+        x.alias(f"{side}{c}") for side, order in (("_before_", F.asc("_at")), ("_after_", F.desc("_at")))
+        for c, x in zip(columns, nearest(order, 0, "{}", "_range"))]).join(handed, "_range")
+    sides = {"forward": ("before", "after"), "backward": ("after", "before")}
+    return near.withColumns({
+        c: F.coalesce(*[F.col(f"{far}{side}_{c}") for side in sides[d] for far in ("_", "_far_")])
+        for c, d in directions.items()}).select(*df.columns)
+
+
+def fill_by_choice(df: DataFrame, order_by: Sequence[str], numeric: str = "median", other: str = "mode",
+                   strategies: dict[str, str] | None = None, constant_value: str = CONSTANT_TEXT,
+                   group: str | None = None, neighbours: int = 5, skip: Sequence[str] = ()) -> DataFrame:
+    """``fill_defaults`` with more choices for a column or as default: ``drop`` its rows,
+    ``ffill`` and ``bfill`` along ``order_by``, the mean of the nearest rows (``knn``,
+    numbers only), or ``group_mean``, ``group_median`` and ``group_mode`` within ``group``.
+
+    Rows are dropped first; every fill then rests on the values present before any."""
+    kinds = {f.name: type_label(f.dataType) for f in df.schema.fields if f.name not in skip}
+    defaults = {"numeric": numeric, "categorical": other, "boolean": other}
+    plan = {c: defaults[k] for c, k in kinds.items() if k in defaults} | {
+        c: s for c, s in (strategies or {}).items() if c in kinds}
+    unknown = set(plan.values()) - FILLS - GROUP_FILLS - {*CARRIES, "knn", "drop"}
+    if unknown:
+        raise ValueError(f"unknown fill strategies {sorted(unknown)}")
+    by = {s: [c for c, chosen in plan.items() if chosen == s] for s in set(plan.values())}
+    if wrong := [c for s in ("knn", "group_mean", "group_median") for c in by.get(s, []) if kinds[c] != "numeric"]:
+        raise ValueError(f"not numeric: {', '.join(sorted(wrong))}")
+    if wrong := [c for c in by.get("group_mode", []) if kinds[c] != "categorical"]:
+        raise ValueError(f"not text: {', '.join(sorted(wrong))}")
+    if (GROUP_FILLS & set(by)) and group not in df.columns:
+        raise ValueError("a fill within groups needs a group column")
+    out = df.dropna(subset=by["drop"]) if by.get("drop") else df
+    fills = {}  # column: its filled values, all taken from the same rows
+    table = out.withColumn("_row", F.monotonically_increasing_id()).checkpoint() if set(by) - FILLS - {"drop"} else out
+    if by.get("knn"):
+        from tablewright.operators.neighbors import knn_impute
+        features = [c for c, k in kinds.items() if k == "numeric"]
+        near = knn_impute(table, ["_row"], features, neighbours)
+        fills |= {c: near for c in by["knn"]}
+    carried = {c: CARRIES[s] for c, s in plan.items() if s in CARRIES}
+    if carried:
+        carry = carry_fill(table, carried, order_by)
+        fills |= {c: carry for c in carried}
+    for c in by.get("group_median", []):
+        fills[c] = group_median_fill(table.withColumn(c, F.col(c).cast("double")), c, group)
+    means = by.get("group_mean", [])
+    modes = by.get("group_mode", [])
+    if means or modes:
+        grouped = group_fill(table, group, means, modes, constant_value)
+        fills |= {c: grouped for c in [*means, *modes]}
+    for source in {id(t): t for t in fills.values()}.values():
+        own = [c for c, t in fills.items() if t is source]
+        table = table.drop(*own).join(source.select("_row", *own), "_row")
+    plain = {c: s for c, s in plan.items() if s in FILLS}
+    rest = [f.name for f in df.schema.fields if f.name not in plain]
+    return fill_defaults(table.select(*df.columns), strategies=plain, constant_value=constant_value, skip=rest)
+
+
 def numeric_moments(df: DataFrame) -> DataFrame:
     return moments(df, columns_of(df, "numeric"))

@@ -40,7 +40,7 @@ from tablewright.functions.columns import is_floating
 from tablewright.operators.evaluate import classification_metrics
 from tablewright.operators.impute import column_medians, column_modes
 from tablewright.operators.regression import EPS_MAPE
-from tablewright.operators.stats import rank_within
+from tablewright.operators.stats import content_order, rank_within
 from tablewright.sources import versions
 
 MAX_CATEGORIES = 50
@@ -110,9 +110,9 @@ def validate_features(df: DataFrame, target: str, features: Sequence[str]) -> Da
 # ---------------------------------------------------------------- splits and folds
 
 def _random_order(df: DataFrame, seed: int) -> DataFrame:
-    """A seeded total order of the rows: a hash of the row number, then the number."""
-    mid = F.monotonically_increasing_id()
-    return df.withColumn("_rowno", mid).withColumn("_h", F.xxhash64(F.lit(seed), F.col("_rowno")))
+    """Add ``_h`` and ``_h2``, a seeded order by content: equal rows are interchangeable, so any file split gives the same parts."""
+    first, second = content_order(df, seed)
+    return df.withColumns({"_h": first, "_h2": second})
 
 
 def _test_counts(class_counts: dict, share: float) -> dict:
@@ -144,7 +144,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float = 0.2, seed: i
     if small:
         raise ValueError(f"each class needs at least {min_per_class} rows; too few in {sorted(small)}")
     tests = _test_counts(counts, test_share)
-    ranked = rank_within(_random_order(labelled, seed), [label], ["_h", "_rowno"])
+    ranked = rank_within(_random_order(labelled, seed), [label], ["_h", "_h2"])
     limit = F.create_map(*[x for c, t in tests.items() for x in (F.lit(c), F.lit(t))])
     return ranked.select(*df.columns, F.when(F.col("_rank") < limit[F.col(label)], "test")
                          .otherwise("train").alias("part"))
@@ -153,7 +153,7 @@ def stratified_split(df: DataFrame, label: str, test_share: float = 0.2, seed: i
 def stratified_folds(df: DataFrame, label: str, k: int, seed: int = 42) -> DataFrame:
     """Add ``fold`` in 0..k−1: within each class, rows in seeded random order are
     dealt round-robin, so fold sizes differ by at most one per class."""
-    ranked = rank_within(_random_order(df, seed), [label], ["_h", "_rowno"])
+    ranked = rank_within(_random_order(df, seed), [label], ["_h", "_h2"])
     return ranked.select(*df.columns, (F.col("_rank") % k).cast("int").alias("fold"))
 
 

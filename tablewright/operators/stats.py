@@ -171,3 +171,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     offsets = parts.select("_pid", *keys, "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
     placed = ordered.join(F.broadcast(offsets), ["_pid", *keys])
     return placed.select(*df.columns, (F.col("_off") + F.col("_idx") - F.col("_first")).alias("_rank"))
+
+
+def content_order(df: DataFrame, seed: int) -> list[F.Column]:
+    """A seeded random order of rows by their content, so that it doesn't depend on how the table is split."""
+    return [F.xxhash64(F.lit(seed + i), *df.columns) for i in range(2)]

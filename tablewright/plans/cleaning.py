@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import parse_decimal, parse_timestamp_formats
 from tablewright.operators import dedup, encode, impute, outliers, scale
+from tablewright.operators.stats import content_order
 from tablewright.plans.common import CLEAN_APPLICATIONS_SQL
 from tablewright.session import fresh_path
 from tablewright.sources import versions
@@ -54,11 +55,12 @@ def preview_page(spark: SparkSession, data_dir: str, page: int = 3, per_page: in
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Uniform sample of n rows without replacement (all rows when fewer).
 
-    Each row draws a seeded uniform number; the n smallest are kept. Each
-    task keeps at most n candidates, so memory is bounded by n, not the table.
+    Each row's number is a seeded hash of its content, however the table is split; the
+    n smallest are kept. Copies share a number, of which any may be kept. Each task keeps
+    at most n candidates, so memory is bounded by n, not the table.
     """
     raw = applications(spark, data_dir, clean=False)
-    return raw.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    return raw.orderBy(*content_order(raw, seed)).limit(n)
 
 
 def impute_default_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,19 @@ def impute_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.group_fill(df, "category", BY_CATEGORY_NUMERIC, ["employer", "city"])
 
 
+COLUMN_CHOICES = {
+    "credit_score": "drop", "interest_rate": "ffill", "dti_ratio": "bfill", "age": "mean", "income": "mean",
+    "loan_amount": "median", "term_months": "median", "employment_years": "constant", "employer": "constant",
+    "city": "mode", "category": "mode", "channel": "mode"}
+
+
+def impute_column_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications filled by the treatment chosen for each column, in load order."""
+    doubles = {c: F.col(c).cast("double") for c in BY_CATEGORY_NUMERIC}
+    df = applications(spark, data_dir).withColumns(doubles).select(*IDS, *COLUMN_CHOICES)
+    return impute.fill_by_choice(df, ["loaded_at", "application_id"], strategies=COLUMN_CHOICES, skip=IDS)
+
+
 def drop_sparse_columns_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns with over half missing dropped, then rows with over 20 % missing;
     NaN/±Infinity count as missing but kept values are unchanged."""
@@ -476,3 +491,20 @@ f AS (SELECT application_id, loaded_at, category, {", ".join(_FILL_MODE.format(c
 SELECT application_id, loaded_at, category, {", ".join(_MODE.format(c=c) for c in ("employer", "city"))},
        {", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in BY_CATEGORY_NUMERIC)}, defaulted FROM f
 """
+
+
+_MODE_OF_ALL = "(SELECT {c} FROM r WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+_CARRIED = ("coalesce({c}, last_value({c} IGNORE NULLS) OVER ({a} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), "
+            "last_value({c} IGNORE NULLS) OVER ({b} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS {c}")
+_UP, _DOWN = ("ORDER BY loaded_at {0} NULLS {1}, application_id {0} NULLS {1}".format(*o) for o in (("ASC", "FIRST"), ("DESC", "LAST")))
+
+# impute_column_choices: rows without a score dropped, the rate carried forward, the debt ratio backward
+IMPUTE_COLUMN_CHOICES_SQL = f"""
+WITH r AS (SELECT * FROM ({CLEAN_APPLICATIONS_SQL}) WHERE credit_score IS NOT NULL)
+SELECT application_id, loaded_at, credit_score, {_CARRIED.format(c="interest_rate", a=_UP, b=_DOWN)},
+       {_CARRIED.format(c="dti_ratio", a=_DOWN, b=_UP)}, {", ".join(f"coalesce({c}::DOUBLE, avg({c}) OVER ()) AS {c}" for c in ("age", "income"))},
+       {", ".join(f"coalesce({c}::DOUBLE, (SELECT median({c}::DOUBLE) FROM r)) AS {c}" for c in ("loan_amount", "term_months"))},
+       coalesce(employment_years, 0) AS employment_years, coalesce(employer, 'Missing') AS employer,
+       {", ".join(f"coalesce({c}, {_MODE_OF_ALL.format(c=c)}, 'Missing') AS {c}" for c in ("city", "category", "channel"))}
+FROM r
+"""
