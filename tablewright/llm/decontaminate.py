@@ -6,10 +6,10 @@ diagonal. Shared runs are counted in overlapping diagonal bands; bands that
 reach the count are aligned within the band, which decides. Both sides are
 compared in lower case with tabs and line ends read as spaces.
 
-Defined cases: null texts hold nothing; items without text or shorter than
-``MIN_CHARS`` are not looked for, since so short a run of characters also occurs
-by chance; an item that occurs twice in a text gives two rows; repeated items
-and rows each give their own.
+Defined cases: null texts hold nothing; items under ``SHORT`` characters count only
+as whole words, and the shortest of them only unchanged; items without text or
+shorter than ``Q`` characters are not looked for; an item that occurs twice in a text
+gives two rows; repeated items and rows each give their own, rows without an id too.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
 #: Edits allowed for each character of an item.
 EDITS = 0.08
-MIN_CHARS = 40
+#: Characters below which an item must begin and end with a word.
+SHORT = 40
 #: Characters of items searched in one pass; more items take more passes.
 PASS_CHARS = 4_000_000
 _BITS = 20
@@ -57,7 +59,8 @@ class Items:
         self.ids = [i for i, _ in items]
         self.chars = [normal(t) for _, t in items]
         self.size = np.array([len(c) for c in self.chars])
-        self.edits = (self.size * EDITS).astype(np.int64)
+        # no more edits than leave one run of characters whole
+        self.edits = np.minimum((self.size * EDITS).astype(np.int64), (self.size - Q) // Q)
         self.least = self.size - Q + 1 - Q * self.edits
         runs = [run_hashes(c) for c in self.chars]
         hashes = np.concatenate(runs)
@@ -68,8 +71,9 @@ class Items:
         self.runs, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self.known = np.zeros(1 << _BITS, bool)
         self.known[self.runs >> np.uint32(32 - _BITS)] = True
-        #: Bands start at multiples of ``step`` and are two steps wide, so that any e + 1 diagonals lie in one.
-        self.step = int(self.edits.max()) + 1
+        #: An item's bands start at multiples of its ``step`` and are two steps wide, so that any e + 1 diagonals lie in
+        #: one, and two places of the item that don't overlap never do.
+        self.step = self.edits + 1
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of every item in a text, best place of each overlap."""
@@ -86,15 +90,17 @@ class Items:
         times = self.counts[slot]
         entry = np.repeat(self.starts[slot] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, shift = self.item[entry], int(self.size.max())
-        band = (np.repeat(at, times) - self.place[entry] + shift) // self.step
-        width = (len(chars) + shift) // self.step + 2
+        band = (np.repeat(at, times) - self.place[entry] + shift) // self.step[item]
+        width = len(chars) + shift + 2
         key, shared = np.unique(np.concatenate([item * width + band, item * width + band - 1]), return_counts=True)
         full = shared >= self.least[key // width]
         found: dict[int, list[tuple[int, int, int]]] = {}
         for k in key[full]:
-            i, low = int(k // width), int(k % width) * self.step - shift
-            hit = align(self.chars[i], chars, low, low + 2 * self.step, int(self.edits[i]))
-            if hit:
+            i = int(k // width)
+            step = int(self.step[i])
+            low = int(k % width) * step - shift
+            hit = align(self.chars[i], chars, low, low + 2 * step, int(self.edits[i]))
+            if hit and (self.size[i] >= SHORT or _apart(chars, *hit[:2])):
                 found.setdefault(i, []).append(hit)
         out = []
         for i, hits in found.items():
@@ -106,6 +112,11 @@ class Items:
         return out
 
 
+def _apart(chars: np.ndarray, start: int, end: int) -> bool:
+    """Whether no letter or digit stands right before or after a place."""
+    return not any(chr(c).isalnum() for c in (*chars[max(start - 1, 0) : start].tolist(), *chars[end : end + 1].tolist()))
+
+
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
     """(start, end, edits) of the whole item in the text on diagonals low to high - 1, or None.
 
@@ -148,21 +159,25 @@ def benchmark_matches(
     Items are sent to the tasks in passes of about ``PASS_CHARS`` characters, so
     no task holds more than that however large the benchmark is.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(item_text_col).alias("t")).where(
-        F.length("t") >= MIN_CHARS)
-    passes = 1 + (items.agg(F.sum(F.length("t"))).first()[0] or 0) // PASS_CHARS
     schema = "id long, item_id long, start int, end int, edits int"
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    found = spark.createDataFrame([], schema)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for part in _passes(benchmark, item_col, item_text_col):
+        found = found.unionAll(source.mapInArrow(_searched(part), schema))
+    return found
+
+
+def _passes(benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text") -> Iterator[Broadcast]:
+    """The items in parts of about ``PASS_CHARS`` characters, each sent to all tasks."""
+    items = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(item_text_col).alias("t")).where(F.length("t") >= Q)
+    passes = 1 + (items.agg(F.sum(F.length("t"))).first()[0] or 0) // PASS_CHARS
     for k in range(passes):
         part = [(r.i, r.t) for r in items.where(F.pmod(F.xxhash64("t", "i"), F.lit(passes)) == k).collect()]
         if part:
-            found = found.unionAll(source.mapInArrow(_searched(spark.sparkContext.broadcast(part)), schema))
-    return found
+            yield benchmark.sparkSession.sparkContext.broadcast(part)
 
 
-def _searched(sent):
+def _searched(sent: Broadcast):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(sent.value)
         for batch in batches:
@@ -177,6 +192,17 @@ def _searched(sent):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the texts that hold a benchmark item."""
-    held = benchmark_matches(docs, benchmark, id_col, text_col).select("id").distinct()
-    return docs.join(held.hint("merge"), docs[id_col] == held["id"], "left_anti")
+    """``docs`` without the texts that hold a benchmark item. Each row is judged by itself, whatever its id."""
+    place = docs.columns.index(text_col)
+    for part in _passes(benchmark):
+        docs = docs.mapInArrow(_clean(part, place), docs.schema)
+    return docs
+
+
+def _clean(sent: Broadcast, place: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = Items(sent.value)
+        for batch in batches:
+            texts = (text.as_py() for text in batch.column(place))
+            yield batch.filter(pa.array([not (text and items.find(text)) for text in texts], pa.bool_()))
+    return rows

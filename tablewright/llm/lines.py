@@ -6,9 +6,9 @@ is a repeat. The lines that repeats cover are merged into spans and cut out, so
 a repeated passage goes as a whole while a line that merely recurs stays.
 
 Defined cases: null, empty and shorter texts have no window and stay as they
-are, as do rows without an id; windows of blank lines alone do not count; of
-repeated ids each row is treated alike, the union of their spans being cut;
-other columns are untouched.
+are, as do rows without an id; windows of blank lines alone do not count; of rows
+that share an id each keeps or loses its own lines, and rows that share the text
+too count as one; other columns are untouched.
 """
 
 from __future__ import annotations
@@ -23,9 +23,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _row(id_col: Column, text: Column) -> Column:
+    """What tells rows apart: the id, then the text's hash. Null without an id."""
+    return F.when(id_col.isNotNull(), F.struct(id_col.alias("id"), F.xxhash64(text).alias("text")))
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document with repeats: ``id``, ``spans`` [(first, last)] of line numbers from 1."""
-    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines"))
+    """One row per document with repeats: ``id`` as of ``_row``, ``spans`` [(first, last)] of line numbers from 1."""
+    lines = docs.where(F.col(id_col).isNotNull()).select(
+        _row(F.col(id_col), F.col(text_col)).alias("id"), _lines(F.col(text_col)).alias("lines"))
     windows = (
         lines.where(F.size("lines") >= WINDOW)
         .select("id", F.posexplode(F.transform(
@@ -64,8 +70,8 @@ def drop_repeated_lines(
     """
     rows = docs.drop(count_col).select(F.struct("*").alias("row"))
     spans = repeated_spans(docs, id_col, text_col).hint("merge")
-    both = rows.join(spans, F.col("row")[id_col] == F.col("id"), "left")
     text = F.col("row")[text_col]
+    both = rows.join(spans, _row(F.col("row")[id_col], text) == F.col("id"), "left")
     lines = _lines(text)
     ends = F.concat(F.transform("spans", lambda s: s["first"] - 1), F.array(F.size(lines)))
     begins = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["last"]))

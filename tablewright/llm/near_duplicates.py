@@ -43,6 +43,8 @@ LEAST_COMMON = 27
 #: Of 32 listed values near copies share about 24; fewer than this has odds below 1e-8.
 LEAST_LISTED = 9
 SHORT_LIST = 16
+#: Column that numbers rows where ids repeat.
+ROW = "row_number_"
 #: Shingles of all texts in one side of a block.
 BLOCK = 1_000_000
 
@@ -138,6 +140,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ``kept`` marks the one text of each group that stays, that with the smallest id.
     """
+    if _ids_repeat(docs, id_col):
+        return _groups_by_row(_numbered(docs), id_col, text_col).drop(ROW)
+    return _groups(docs, id_col, text_col)
+
+
+def _ids_repeat(docs: DataFrame, id_col: str) -> bool:
+    return not docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty()
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-texts")
+
+
+def _groups_by_row(numbered: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The groups where several rows share an id: rows are grouped by their number, and then named by their ids."""
+    ids = numbered.where(F.col(id_col).isNotNull())
+    found = _groups(ids.select(ROW, text_col), ROW, text_col).select(
+        F.col("id").alias(ROW), "n_shingles", F.col("component_id").alias("group"))
+    named = stored(found.join(ids.select(ROW, F.col(id_col).cast("long").alias("id")), ROW), "named-groups")
+    heads = named.groupBy("group").agg(F.min(F.struct("id", ROW)).alias("head"))
+    with_id = named.join(heads, "group").select(
+        ROW, "id", "n_shingles", F.col("head.id").alias("component_id"), (F.col(ROW) == F.col("head")[ROW]).alias("kept"))
+    without = _groups(numbered.where(F.col(id_col).isNull()), id_col, text_col)
+    return with_id.unionByName(without.withColumn(ROW, F.lit(None).cast("long")))
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = stored(source.mapInArrow(_sketches, "id long, n long, name binary, sketch array<long>"), "sketches")
     reps = rows.where("n > 0 and id is not null").groupBy("name").agg(
@@ -207,5 +236,9 @@ def _left_over_links(led: DataFrame, groups: DataFrame, sets: DataFrame) -> Data
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the texts whose group keeps another one."""
-    gone = near_duplicate_groups(docs, id_col, text_col).where("not kept").select("id").distinct()
+    if _ids_repeat(docs, id_col):
+        numbered = _numbered(docs)
+        gone = _groups_by_row(numbered, id_col, text_col).where("not kept").select(ROW)
+        return numbered.join(gone.hint("merge"), ROW, "left_anti").select(*docs.columns)
+    gone = _groups(docs, id_col, text_col).where("not kept").select("id").distinct()
     return docs.join(gone.hint("merge"), docs[id_col] == gone["id"], "left_anti")

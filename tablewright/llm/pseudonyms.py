@@ -9,7 +9,8 @@ a value has the same pseudonym in every text, and whoever has the key can undo i
 
 Defined cases: null texts stay null; texts without such values stay as they are;
 numbers and dates that fail validation (an address part over 255, 31 February)
-stay as well; of values that stand side by side each has its own pseudonym.
+stay as well, as do 13 digits in a row without a valid check digit; of values that
+stand side by side each has its own pseudonym; a value may be of any length.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from pyspark.sql import types as T
 from tablewright.llm.words import BoundedCache
 
 ROUNDS = 8
+#: Characters of a mail name that are permuted as one number; real names are shorter.
+PART = 512
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _VALUES = re.compile(
-    r"(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    r"(?<![A-Za-z0-9._%+-])(?P<mail>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
     r"|(?<!\w)(?P<date>\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])"
     r"|(?P<phone>\+\d{1,3}[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4})(?!\w)"
@@ -57,13 +60,27 @@ def _end(text: str, match: re.Match) -> int:
         return bool(usual), not _CUT.match(text, end), bool(apart), end
 
     size = {start + run.end(): sum(c.isdigit() for c in match[0][: run.end()]) for run in re.finditer(r"\d+", match[0])}
-    least, most = (13, 19) if kind == "card" else (7 + len(re.match(r"\+(\d+)", match[0])[1]), 15)
+    least, most = (13, 19) if kind == "card" else (7 + _country(match[0]), 15)
     ends = [end for end, n in size.items() if least <= n <= most]
     if kind == "card":
         ends = [end for end in ends if not _CUT.match(text, end)] or ends
     return max(ends, key=rank, default=match.end())
 
 
+def _mixed(message: bytes, key: bytes, size: int) -> bytes:
+    """``size`` bytes that depend on all of the message; long ones are drawn from several digests."""
+    if size <= 64:
+        return hashlib.blake2b(message, key=key, digest_size=size).digest()
+    seed = hashlib.blake2b(message, key=key).digest()
+    return b"".join(hashlib.blake2b(seed + i.to_bytes(8, "little"), key=key).digest() for i in range(-(-size // 64)))
+
+
+def _country(value: str) -> int:
+    """Digits of a telephone number's country code: those before the first gap, or by its first digit."""
+    size = len(re.match(r"\+(\d+)", value)[1])
+    return size if size <= 3 else 1 if value[1] in "17" else 2
+
+
 def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
     """A keyed permutation of the numbers below ``size``, undone with ``back``.
 
@@ -76,9 +93,7 @@ def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -
         left, right = value >> half, value & mask
         for turn in reversed(range(ROUNDS)) if back else range(ROUNDS):
             source = left if back else right
-            mixed = hashlib.blake2b(
-                f"{kind}|{size}|{turn}|{source}".encode(), key=key, digest_size=(half + 7) // 8 + 8).digest()
-            change = int.from_bytes(mixed, "little") & mask
+            change = int.from_bytes(_mixed(f"{kind}|{size}|{turn}|{source}".encode(), key, (half + 7) // 8 + 8), "little") & mask
             left, right = (right ^ change, left) if back else (right, left ^ change)
         value = left << half | right
         if value < size:
@@ -102,11 +117,13 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
     digits = re.sub(r"\D", "", value)
     if kind == "card":
         body, own = digits[:-1], int(digits[-1])
+        if len(value) == 13 and check_digit(body) != own:
+            return None  # a time in milliseconds, most likely
         other = permuted(int(body), 10 ** len(body), key, "card", back)
         new = str(other).zfill(len(body))
         return _laid(new + str((check_digit(new) + own - check_digit(body)) % 10), value)
     if kind == "phone":
-        country = len(re.match(r"\+(\d+)", value)[1])
+        country = _country(value)
         rest = digits[country:]
         if len(rest) < 7:
             return None
@@ -133,7 +150,7 @@ def pseudonym(kind: str, value: str, key: bytes, back: bool = False) -> str | No
         shown = f"{new:0{len(value)}x}"
         return shown.upper() if value.isupper() else shown
     name, at, host = value.partition("@")
-    return _renamed(name, key, back) + at + host
+    return "".join(_renamed(name[i : i + PART], key, back) for i in range(0, len(name), PART)) + at + host
 
 
 def _renamed(name: str, key: bytes, back: bool) -> str:

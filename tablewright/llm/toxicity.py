@@ -76,10 +76,9 @@ class ToxicityModel:
 
 def terms(word: str) -> list[str]:
     """What voters can fire on: the word without outer signs, and beginnings that it goes beyond."""
-    while word and not word[0].isalnum():
-        word = word[1:]
-    while word and not word[-1].isalnum():
-        word = word[:-1]
+    first = next((i for i, c in enumerate(word) if c.isalnum()), len(word))
+    last = next((i for i in range(len(word), first, -1) if word[i - 1].isalnum()), first)
+    word = word[first:last]
     return [f"={word}", *(f"{word[:n]}*" for n in STEMS if len(word) > n)] if word else []
 
 
