@@ -12,7 +12,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,14 +254,15 @@ def rules_from_table(rules: DataFrame, table_name: str) -> list[Rule]:
     return out
 
 
-def _valid_regex(pattern: str | None) -> bool:
-    if pattern is None:
-        return False
+def _runnable(pattern: str | None) -> str | None:
+    """The pattern as the engine that runs it writes named groups; None if it is not valid there or in Python."""
     try:
-        re.compile(pattern)
-    except re.error:
-        return False
-    return True
+        re.compile(pattern or "(")
+        java = re.sub(r"\(\?P=(\w+)\)", r"\\k<\1>", pattern.replace("(?P<", "(?<"))
+        SparkSession.active().sql("SELECT '' RLIKE :p", args={"p": f"^(?:{java})"}).collect()
+    except (re.error, PySparkException):
+        return None
+    return java
 
 
 def _violation(df: DataFrame, rule: Rule) -> Column:
@@ -283,9 +285,10 @@ def _violation(df: DataFrame, rule: Rule) -> Column:
     elif kind == "unique":
         cond = F.count(F.lit(1)).over(Window.partitionBy(c)) > 1
     elif kind == "regex":
-        if not _valid_regex(rule.regex_pattern):
+        pattern = _runnable(rule.regex_pattern)
+        if pattern is None:
             return F.lit(False)
-        cond = c.isNotNull() & ~as_text(df, rule.column_name).rlike(f"^(?:{rule.regex_pattern})")
+        cond = c.isNotNull() & ~as_text(df, rule.column_name).rlike(f"^(?:{pattern})")
     elif kind == "allowed_values":
         if rule.allowed_values is None:
             return F.lit(False)

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import cluster, ml, regression
+from tablewright.operators import cluster, features, ml, regression
 from tablewright.plans.common import CLEAN_APPLICATIONS_SQL
 from tablewright.session import fresh_path, shared_dir
 from tablewright.sources.tables import MODEL_FEATURES, applications, read_table
@@ -142,6 +142,19 @@ def batch_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features derived from applications and the fate of each; the kept ones are written as a table."""
+    df = applications(spark, data_dir)
+    derived = features.derived(df, NUMERIC, ["submitted_at"])
+    table = df.select(*[F.col(c).alias(f"_id_{c}") for c in IDS], *[x.alias(name) for name, (_, x) in derived.items()]).checkpoint()
+    found = features.chosen_features(table, derived)
+    table.select(*[F.col(f"_id_{c}").alias(c) for c in IDS], *[f["feature"] for f in found if f["kept"]]).write.parquet(
+        fresh_path(spark, "features"))
+    return spark.createDataFrame(
+        [tuple(f.values()) for f in found], "feature string, position int, kind string, present long, mean double, std double, "
+        "kept boolean, reason string, correlated_with string")
+
+
 NB_FEATURES = ["age", "income", "credit_score", "loan_amount", "dti_ratio"]
 OLS_FEATURES = ["credit_score", "dti_ratio", "term_months"]
 CLUSTER_FEATURES = ["age", "income", "credit_score", "loan_amount", "dti_ratio"]
