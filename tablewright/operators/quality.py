@@ -265,9 +265,31 @@ def _runnable(pattern: str | None) -> str | None:
     return java
 
 
+#: Texts that read as a truth value, in any case.
+BOOLEAN_TEXTS = ["true", "false", "yes", "no", "t", "f", "y", "n", "1", "0"]
+
+
+def _repeated(column: str) -> str:
+    return f"_repeated_{column}"
+
+
+def with_repeats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mark the rows whose value in each column occurs more than once; nulls count as one value.
+
+    Values are counted before they are shuffled and only repeated ones are joined back,
+    so no task has to hold the rows of a frequent value."""
+    for c in dict.fromkeys(columns):
+        often = df.groupBy(c).count().where("count > 1").select(F.col(c).alias("_often"), F.lit(True).alias("_marked"))
+        df = df.join(often, df[c].eqNullSafe(often["_often"]), "left").withColumn(
+            _repeated(c), F.coalesce("_marked", F.lit(False))).drop("_often", "_marked")
+    return df
+
+
 def _violation(df: DataFrame, rule: Rule) -> Column:
     """Row predicate: this row violates the rule (never NULL). Nothing violates a
-    rule of unknown type or one without the parameter it needs."""
+    rule of unknown type or one without the parameter it needs. Rules of type
+    'unique' need the marks of ``with_repeats``; a value of type 'string' is one
+    stored as text."""
     if rule.column_name not in df.columns:
         return F.lit(True)
     c = F.col(rule.column_name)
@@ -283,7 +305,7 @@ def _violation(df: DataFrame, rule: Rule) -> Column:
         if rule.max_val is not None:
             cond = cond | (x > F.lit(rule.max_val))
     elif kind == "unique":
-        cond = F.count(F.lit(1)).over(Window.partitionBy(c)) > 1
+        cond = F.col(_repeated(rule.column_name))
     elif kind == "regex":
         pattern = _runnable(rule.regex_pattern)
         if pattern is None:
@@ -301,6 +323,10 @@ def _violation(df: DataFrame, rule: Rule) -> Column:
         elif rule.expected_type == "datetime":
             ok = F.trim(text).rlike(ISO_DATE_PATTERN) | F.trim(text).rlike(ISO_DATETIME_PATTERN)
             ok = ok & parse_iso_timestamp(text).isNotNull()
+        elif rule.expected_type == "boolean":
+            ok = F.lower(F.trim(text)).isin(BOOLEAN_TEXTS)
+        elif rule.expected_type == "string":
+            ok = F.lit(isinstance(dtype, T.StringType))
         else:
             ok = F.lit(True)
         cond = c.isNotNull() & ~ok
@@ -317,7 +343,8 @@ def validate(df: DataFrame, rules: Sequence[Rule], id_column: str,
     violating_count, violating_pct, passed, sample_ids) and the quarantine:
     violating rows with the ids of the rules they break.
     """
-    flags = df.select("*", *[_violation(df, r).alias(f"_r{i}") for i, r in enumerate(rules)])
+    marked = with_repeats(df, [r.column_name for r in rules if r.rule_type == "unique" and r.column_name in df.columns])
+    flags = marked.select(*df.columns, *[_violation(df, r).alias(f"_r{i}") for i, r in enumerate(rules)])
     flags = flags.select("*", F.filter(
         F.array(*[F.when(F.col(f"_r{i}"), F.lit(r.rule_id)) for i, r in enumerate(rules)]),
         lambda x: x.isNotNull()).alias("broken_rules"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import charts, correlate, distribution, forest, insights, profile, quality
 from tablewright.operators import timeseries as ts
 from tablewright.operators.evaluate import leaderboard
+from tablewright.operators.stats import rank_within
 from tablewright.session import fresh_path
 from tablewright.sources.tables import APPLICATION_NUMERIC, APPLICATION_TEXT, applications, kpi_readings, read_table
 
@@ -122,8 +123,6 @@ def _feed(spark: SparkSession, f: dict) -> DataFrame:
     for r in quality.outlier_report(df, APPLICATION_NUMERIC).collect():
         if r["pct"] > 5:
             items.append(("medium", "outliers", f"{r['column_name']} has many outliers", f"{r['pct']:.1f}%"))
-    for r in f["trends"].where(F.col("direction").isin("upward", "downward")).collect():
-        items.append(("medium", "trend", f"{r['series_key']} is {r['direction']}", f"{r['pct_change']:.1f}% change"))
     if f["anomaly_pct"] > 0:
         items.append(("high" if f["anomaly_pct"] > 3 else "low", "anomalies", "Anomalous rows",
                       f"{f['anomaly_pct']:.1f}% of rows"))
@@ -134,10 +133,15 @@ def _feed(spark: SparkSession, f: dict) -> DataFrame:
     for r in recs:
         items.append((r["impact"] if r["impact"] in ("high", "medium", "low") else "medium", "recommendation",
                       r["title"], r["evidence"]))
-    feed = spark.createDataFrame(items, INSIGHT_SCHEMA)
+    moving = f["trends"].where(F.col("direction").isin("upward", "downward")).select(
+        F.lit("medium").alias("priority"), F.lit("trend").alias("category"),
+        F.format_string("%s is %s", "series_key", "direction").alias("title"),
+        F.format_string("%.1f%% change", "pct_change").alias("detail"))
     order = F.when(F.col("priority") == "high", 0).when(F.col("priority") == "medium", 1).otherwise(2)
-    return feed.select(F.row_number().over(Window.orderBy(order, "category", "title")).cast("int").alias("rank"),
-                       "*", F.count("*").over(Window.partitionBy("priority")).alias("priority_count"))
+    feed = spark.createDataFrame(items, INSIGHT_SCHEMA).unionByName(moving).withColumn("_order", order)
+    counts = feed.groupBy("priority").agg(F.count("*").alias("priority_count"))
+    return rank_within(feed, [], ["_order", "category", "title", "detail"]).join(F.broadcast(counts), "priority").select(
+        (F.col("_rank") + 1).cast("int").alias("rank"), *feed.columns[:-1], "priority_count").orderBy("rank")
 
 
 def insight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,22 +154,23 @@ def full_insight_run(spark: SparkSession, data_dir: str) -> DataFrame:
     causes, recommendations, a summary and the quality figure, as one long table."""
     f = _facts(spark, data_dir)
     s = f["summary"]
-    rows = [("summary", 1, "rows", json.dumps({"rows": s["n_rows"], "columns": s["n_columns"]})),
-            ("summary", 2, "quality", json.dumps({"quality": 100.0 - s["missing_pct"],
-                                                  "missing_pct": s["missing_pct"],
-                                                  "anomaly_pct": f["anomaly_pct"]}))]
-    for i, r in enumerate(f["trends"].orderBy("series_key").collect(), start=1):
-        rows.append(("trends", i, r["series_key"], json.dumps(r.asDict(), default=str)))
-    top, _ = _ensemble(f["df"], 10)
-    for r in top.orderBy("rank").collect():
-        rows.append(("anomalies", r["rank"], r["column_name"], json.dumps(r.asDict(), default=str)))
-    for r in f["causes"].orderBy("rank").collect():
-        rows.append(("root_causes", r["rank"], r["condition"], json.dumps(r.asDict(), default=str)))
-    recs = insights.recommendations(s["missing_pct"], s["duplicate_rows"], f["anomaly_pct"], f["trends"],
-                                    f["causes"]).collect()
-    for i, r in enumerate(recs, start=1):
-        rows.append(("recommendations", i, r["title"], json.dumps(r.asDict(), default=str)))
-    return spark.createDataFrame(rows, "section string, rank int, item string, detail string")
+    quality_row = {"quality": 100.0 - s["missing_pct"], "missing_pct": s["missing_pct"], "anomaly_pct": f["anomaly_pct"]}
+    few = [("summary", 1, "rows", json.dumps({"rows": s["n_rows"], "columns": s["n_columns"]})),
+           ("summary", 2, "quality", json.dumps(quality_row))]
+    # one row for each rule that applies
+    recs = insights.recommendations(
+        s["missing_pct"], s["duplicate_rows"], f["anomaly_pct"], f["trends"], f["causes"]).collect()
+    few += [("recommendations", i, r["title"], json.dumps(r.asDict())) for i, r in enumerate(recs, start=1)]
+
+    def section(name: str, table: DataFrame, rank, item: str) -> DataFrame:
+        return table.select(F.lit(name).alias("section"), rank.cast("int").alias("rank"), F.col(item).alias("item"),
+                            F.to_json(F.struct(*[c for c in table.columns if c != "_rank"]), {"ignoreNullFields": "false"}).alias("detail"))
+
+    return reduce(DataFrame.unionByName, [
+        spark.createDataFrame(few, "section string, rank int, item string, detail string"),
+        section("trends", rank_within(f["trends"], [], ["series_key"]), F.col("_rank") + 1, "series_key"),
+        section("anomalies", _ensemble(f["df"], 10)[0], F.col("rank"), "column_name"),
+        section("root_causes", f["causes"], F.col("rank"), "condition")])
 
 
 def distributions(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -385,41 +385,25 @@ def compare_clusterings(spark: SparkSession, data_dir: str, algorithms: dict | N
 
 
 def tune_bayesian(spark: SparkSession, data_dir: str, trials: int = 10, seed: int = 42) -> DataFrame:
-    """Ten-trial model-based search of forest size (30–150), depth (3–15) and
-    minimum split size (2–10): four seeded random trials, then each next trial
-    is the random proposal whose nearest tried settings scored best
-    (a nearest-neighbour surrogate), scored by 3-fold stratified CV."""
-    import numpy as np
+    """Ten-trial search of forest size (30–150), depth (3–15) and minimum split
+    size (2–10), each trial scored by 3-fold stratified cross-validation: after
+    four random trials, the next one lies where good trials are dense and others rare."""
     from pyspark.ml.classification import RandomForestClassifier
-    rng = np.random.default_rng(seed)
+
+    from tablewright.operators.search import density_ratio_search
     train, _ = _split(spark, data_dir)
-    train = train.cache()
-
-    def draw():
-        return int(rng.integers(30, 151)), int(rng.integers(3, 16)), int(rng.integers(2, 11))
-
-    def scaled(t):
-        return np.array([(t[0] - 30) / 120, (t[1] - 3) / 12, (t[2] - 2) / 8])
-
-    folds = ml.FoldSet(train, TARGET, NUMERIC, CATEGORICAL, folds=3, seed=seed)
-    tried: list[tuple[tuple[int, int, int], float]] = []
-    for i in range(trials):
-        if i < 4:
-            cand = draw()
-        else:
-            proposals = [draw() for _ in range(64)]
-
-            def predicted(p):
-                d = sorted((float(np.linalg.norm(scaled(p) - scaled(t))), s) for t, s in tried)[:3]
-                return sum(s for _, s in d) / len(d)
-            cand = max(proposals, key=predicted)
-        est = RandomForestClassifier(cacheNodeIds=True, maxMemoryInMB=1024, numTrees=cand[0], maxDepth=cand[1],
-                                     minInstancesPerNode=max(1, cand[2] // 2), seed=seed)
-        res = ml.cross_validate(train, TARGET, NUMERIC, CATEGORICAL, candidates={"rf": est}, fold_set=folds)[0]
-        tried.append((cand, res["mean_accuracy"]))
+    folds = ml.FoldSet(train.cache(), TARGET, NUMERIC, CATEGORICAL, folds=3, seed=seed)
+
+    def accuracy(settings: tuple[int, ...]) -> float:
+        trees, depth, split = settings
+        found = folds.accuracies(RandomForestClassifier(
+            cacheNodeIds=True, maxMemoryInMB=1024, numTrees=trees, maxDepth=depth, minInstancesPerNode=max(1, split // 2), seed=seed))
+        return sum(found) / len(found)
+
+    tried = density_ratio_search(accuracy, [(30, 150), (3, 15), (2, 10)], trials, seed=seed)
     best = max(range(len(tried)), key=lambda i: (tried[i][1], -i))
     return spark.createDataFrame(
-        [(i + 1, t[0], t[1], t[2], s, i == best) for i, (t, s) in enumerate(tried)],
+        [(i + 1, *t, s, i == best) for i, (t, s) in enumerate(tried)],
         "trial int, n_trees int, max_depth int, min_samples_split int, cv_accuracy double, best boolean")
 
 
