@@ -413,23 +413,26 @@ def knn_classify_requests(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     from pyspark.ml import PipelineModel
     from pyspark.ml.functions import vector_to_array
 
-    from tablewright.operators import neighbors
+    from tablewright.operators.nearest import nearest
+    from tablewright.operators.stats import rank_within
     labelled = applications(spark, data_dir).where(F.col(TARGET).isNotNull())
     prep = ml.fit_preprocessing(labelled, [f for f in SERVING_FEATURES if f in NUMERIC],
                                 [f for f in SERVING_FEATURES if f in CATEGORICAL])
     pm = PipelineModel(prep.stages)
-    data = pm.transform(labelled).select(F.lit(0).alias("grp"), F.col("application_id").alias("did"),
-                                         vector_to_array("features").alias("x"), F.lit(1).alias("w"),
-                                         F.col("loaded_at").alias("_t"), F.col(TARGET).alias("_y"))
-    data = data.withColumn("did", F.monotonically_increasing_id()).cache()
+    # numbered by content, so that ties fall alike however the table is split
+    data = rank_within(labelled, [], [*IDS, *sorted(set(labelled.columns) - set(IDS))]).withColumnRenamed("_rank", "did")
+    data = pm.transform(data).select(F.lit(0).alias("grp"), "did", vector_to_array("features").alias("x"),
+                                     F.lit(1).cast("long").alias("w"), F.col(TARGET).alias("_y")).cache()
+    # request ids may repeat
     requests = read_table(spark, data_dir, "score_requests")
-    q = pm.transform(requests).select(F.lit(0).alias("grp"), F.col("request_id").alias("qid"),
+    requests = rank_within(requests, [], requests.columns).withColumnRenamed("_rank", "qid")
+    q = pm.transform(requests).select(F.lit(0).alias("grp"), "qid",
                                       vector_to_array("features").alias("x"))
-    cand = neighbors.nearest(q, data.select("grp", "did", "x", "w"), k)
-    ranked = cand.join(data.select("did", "_y", "_t"), "did").withColumn(
+    cand = nearest(q, data.select("grp", "did", "x", "w"), k)
+    ranked = cand.join(data.select("did", "_y"), "did").withColumn(
         "_r", F.row_number().over(Window.partitionBy("qid").orderBy("d", "did")))
     votes = ranked.where(F.col("_r") <= k).groupBy("qid").agg(
         F.sum(F.col("_y")).alias("ones"), F.count("*").alias("n"))
-    out = requests.join(votes.withColumnRenamed("qid", "request_id"), "request_id", "left")
+    out = requests.join(votes, "qid", "left")
     return out.select("request_id", (F.col("ones") * 2 > F.col("n")).cast("int").alias("prediction"),
                       (F.col("ones") / F.col("n")).alias("share_of_defaults"), F.col("n").alias("neighbours"))

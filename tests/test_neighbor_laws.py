@@ -110,3 +110,47 @@ def test_knn_impute_matches_brute_force(spark):
     for c in feats:
         a, b = got[c].astype(float).values, exp[c].astype(float).values
         assert ((np.isnan(a) & np.isnan(b)) | np.isclose(a, b, rtol=1e-9, atol=1e-9)).all(), c
+
+
+def test_nearest_matches_brute_force(spark, monkeypatch):
+    """Made-up vectors in two groups, many of them equal; small regions, slices and blocks."""
+    from tablewright.operators import nearest
+    for name, size in {"REGION": 40, "SLICE": 16, "BLOCK": 8, "HELD": 200}.items():
+        monkeypatch.setattr(nearest, name, size)
+    rng = np.random.default_rng(3)
+    rows = [(g, i, [float(v) for v in rng.integers(0, 6, 2 + g)], 1) for g in (0, 1) for i in range(300)]
+    rows += [(0, 300 + i, [1.0, 1.0], 1) for i in range(150)] + [(2, 0, [5.0], 1), (2, 1, [7.0], 1)]
+    asked = [(g, i, [float(v) for v in rng.normal(2, 3, 2 + g)]) for g in (0, 1) for i in range(40)]
+    asked += [(0, 40, [1.0, 1.0]), (2, 0, [6.0]), (3, 0, [1.0])]
+    data = spark.createDataFrame(rows, "grp int, did long, x array<double>, w long")
+    found = nearest.nearest(spark.createDataFrame(asked, "grp int, qid long, x array<double>"), data, 5).collect()
+    for g, q, x in asked:
+        mine = sorted({(r.d, r.did) for r in found if (r.grp, r.qid) == (g, q)})[:5]
+        true = sorted((float(np.sqrt(sum((a - b) ** 2 for a, b in zip(x, y)))), i) for h, i, y, _ in rows if h == g)[:5]
+        assert [i for _, i in mine] == [i for _, i in true] and np.allclose([d for d, _ in mine], [d for d, _ in true])
+
+
+def test_requests_take_the_majority_of_their_neighbours(spark):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    from tablewright.operators import ml
+    from tablewright.sources.tables import applications
+    folder = data_dir("sf0.001")
+    out = spark_to_pandas(models.knn_classify_requests(spark, folder))
+    labelled = applications(spark, folder).where("defaulted is not null")
+    prep = PipelineModel(ml.fit_preprocessing(labelled, [f for f in models.SERVING_FEATURES if f in models.NUMERIC],
+                                              [f for f in models.SERVING_FEATURES if f in models.CATEGORICAL]).stages)
+    known = prep.transform(labelled).select(vector_to_array("features").alias("x"), "defaulted").toPandas()
+    asked = prep.transform(spark.read.parquet(f"{folder}/score_requests.parquet")).select(
+        "request_id", vector_to_array("features").alias("x")).toPandas()
+    assert len(out) == len(asked)
+    share = dict(zip(out["request_id"], out["share_of_defaults"]))
+    x, y, checked = np.stack(known["x"]), known["defaulted"].to_numpy(float), 0
+    for i, q in zip(asked["request_id"], asked["x"]):
+        d = ((x - q) ** 2).sum(axis=1)
+        near = np.argsort(d, kind="stable")[:6]
+        if d[near[5]] - d[near[4]] > 1e-9:  # no tie at the edge
+            assert abs(share[i] - y[near[:5]].mean()) < 1e-9
+            checked += 1
+    assert checked > len(asked) / 2
