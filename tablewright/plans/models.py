@@ -421,14 +421,13 @@ def knn_classify_requests(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     pm = PipelineModel(prep.stages)
     # numbered by content, so that ties fall alike however the table is split
     data = rank_within(labelled, [], [*IDS, *sorted(set(labelled.columns) - set(IDS))]).withColumnRenamed("_rank", "did")
-    data = pm.transform(data).select(F.lit(0).alias("grp"), "did", vector_to_array("features").alias("x"),
+    data = pm.transform(data).select("did", vector_to_array("features").alias("x"),
                                      F.lit(1).cast("long").alias("w"), F.col(TARGET).alias("_y")).cache()
     # request ids may repeat
     requests = read_table(spark, data_dir, "score_requests")
     requests = rank_within(requests, [], requests.columns).withColumnRenamed("_rank", "qid")
-    q = pm.transform(requests).select(F.lit(0).alias("grp"), "qid",
-                                      vector_to_array("features").alias("x"))
-    cand = nearest(q, data.select("grp", "did", "x", "w"), k)
+    q = pm.transform(requests).select("qid", vector_to_array("features").alias("x"))
+    cand = nearest(q, data.select("did", "x", "w"), k)
     ranked = cand.join(data.select("did", "_y"), "did").withColumn(
         "_r", F.row_number().over(Window.partitionBy("qid").orderBy("d", "did")))
     votes = ranked.where(F.col("_r") <= k).groupBy("qid").agg(

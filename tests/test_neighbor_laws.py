@@ -113,21 +113,26 @@ def test_knn_impute_matches_brute_force(spark):
 
 
 def test_nearest_matches_brute_force(spark, monkeypatch):
-    """Made-up vectors in two groups, many of them equal; small regions, slices and blocks."""
+    """Made-up vectors with gaps, many of them equal; small regions, slices and blocks."""
     from tablewright.operators import nearest
     for name, size in {"REGION": 40, "SLICE": 16, "BLOCK": 8, "HELD": 200}.items():
         monkeypatch.setattr(nearest, name, size)
     rng = np.random.default_rng(3)
-    rows = [(g, i, [float(v) for v in rng.integers(0, 6, 2 + g)], 1) for g in (0, 1) for i in range(300)]
-    rows += [(0, 300 + i, [1.0, 1.0], 1) for i in range(150)] + [(2, 0, [5.0], 1), (2, 1, [7.0], 1)]
-    asked = [(g, i, [float(v) for v in rng.normal(2, 3, 2 + g)]) for g in (0, 1) for i in range(40)]
-    asked += [(0, 40, [1.0, 1.0]), (2, 0, [6.0]), (3, 0, [1.0])]
-    data = spark.createDataFrame(rows, "grp int, did long, x array<double>, w long")
-    found = nearest.nearest(spark.createDataFrame(asked, "grp int, qid long, x array<double>"), data, 5).collect()
-    for g, q, x in asked:
-        mine = sorted({(r.d, r.did) for r in found if (r.grp, r.qid) == (g, q)})[:5]
-        true = sorted((float(np.sqrt(sum((a - b) ** 2 for a, b in zip(x, y)))), i) for h, i, y, _ in rows if h == g)[:5]
-        assert [i for _, i in mine] == [i for _, i in true] and np.allclose([d for d, _ in mine], [d for d, _ in true])
+    x = rng.integers(0, 6, (500, 3)).astype(float)
+    x[300:450] = [1, 1, 2]
+    x[rng.random(x.shape) < 0.15] = np.nan
+    q = np.vstack([rng.normal(2, 3, (60, 3)), [[1, 1, 2], [np.nan] * 3]])
+    q[:30][rng.random((30, 3)) < 0.4] = np.nan
+    data = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "did long, x array<double>, w long")
+    found = nearest.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q)], "qid long, x array<double>"), data, 5).collect()
+    for i, v in enumerate(q):
+        both = ~np.isnan(v) & ~np.isnan(x)
+        d = np.sqrt(np.where(both, (x - v) ** 2, 0).sum(axis=1) * 3 / np.maximum(both.sum(axis=1), 1))
+        mine = {r.did: r.d for r in found if r.qid == i}
+        # a row without gaps looks at every row, others at those that fill each gap
+        for able in (~np.isnan(x[:, c]) for c in np.flatnonzero(np.isnan(v))) if np.isnan(v).any() else [np.ones(len(x), bool)]:
+            true = sorted((round(d[j], 9), j) for j in np.flatnonzero(able & both.any(axis=1)))[:5]
+            assert sorted((round(s, 9), j) for j, s in mine.items() if able[j])[:5] == true
 
 
 def test_requests_take_the_majority_of_their_neighbours(spark):
