@@ -1,24 +1,23 @@
 """Fuzzy deduplication of a text column within a look-ahead window.
 
-Rows with a value are numbered in the given order. Candidate pairs (i, j)
-with 0 < j − i < window come from an equi-join of position blocks (own block
-and the next). Two upper bounds of the Ratcliff/Obershelp ratio prune pairs on
-the JVM before any Python runs: the length bound 2·min/(la+lb) and a
-character-count bound 2·Σ min(count_a, count_b)/(la+lb) over 64 character
-buckets. Only surviving pairs get the exact ratio, computed in an Arrow UDF.
-
 The greedy rule — for i ascending, a row still kept drops every later similar
-row in its window — means a row is dropped exactly when one of its earlier
-similar rows is kept. It is resolved over the (sparse) graph of similar pairs
-by a speculative block scan (see ``resolve_greedy``). Rows without similar
-earlier neighbours are kept outright.
+row in its window — means a row is dropped exactly when one of the kept rows
+shortly before it is similar. So a scan in the given order needs no pairs: it
+holds the kept rows of one window and compares each row with those. A length
+and a character-count bound of the Ratcliff/Obershelp ratio spare most exact
+ratios, and each pair of texts is compared once, however often it comes.
+
+The order is cut into blocks that are scanned side by side. What a block has to
+know of earlier rows, it first finds out by scanning the end of the block before.
+Where that differs from what the earlier block really kept, it is scanned again.
 """
 
 from __future__ import annotations
 
 import difflib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,90 +25,92 @@ from pyspark.sql import functions as F
 from tablewright.operators.stats import rank_within
 
 BUCKETS = 64
-
-
-def ratios(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Ratcliff/Obershelp ratio of each pair (the second text's popular
-    characters ignored when it has 200 or more characters)."""
-    return pd.Series([difflib.SequenceMatcher(None, x, y).ratio() for x, y in zip(a, b)], dtype="float64")
-
-
-def similarity_ratio(a, b):
-    """The ratio as an Arrow-batched UDF column (built when a session exists)."""
-    return F.pandas_udf(ratios, "double")(a, b)
-
-
-def _counts(text):
-    codes = F.transform(F.split(text, ""), lambda ch: F.abs(F.hash(ch)) % BUCKETS)
-    return F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
-                       lambda k: F.size(F.filter(codes, lambda c: c == k)))
+#: Compared pairs that a task remembers.
+REMEMBERED = 1 << 20
+
+
+class _Likeness:
+    """Which of some texts are similar to a later one."""
+
+    def __init__(self, texts: Sequence[str], threshold: float):
+        self.texts, self.threshold, self.known = texts, threshold, {}
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.counts = np.zeros((len(texts), BUCKETS), np.int32)
+        for i, text in enumerate(texts):
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) % BUCKETS
+            self.counts[i] = np.bincount(codes, minlength=BUCKETS)
+
+    def any_like(self, earlier: np.ndarray, text: int) -> bool:
+        total = (self.lengths[earlier] + self.lengths[text]) * self.threshold - 1e-9
+        earlier = earlier[(near := 2 * np.minimum(self.lengths[earlier], self.lengths[text]) >= total)]
+        common = np.minimum(self.counts[earlier], self.counts[text]).sum(axis=1)
+        matcher = None
+        for other in earlier[2 * common >= total[near]].tolist():
+            if (other, text) not in self.known:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                if matcher is None:
+                    matcher = difflib.SequenceMatcher(None, "", self.texts[text])
+                matcher.set_seq1(self.texts[other])
+                self.known[other, text] = matcher.ratio() >= self.threshold
+            if self.known[other, text]:
+                return True
+        return False
+
+
+def _scan(threshold: float, window: int, block: int) -> Callable:
+    """Scans one block after the rows before it, or after those known to be kept there (``prior``)."""
+    def scan(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_pos")
+        codes, texts = pd.factorize(rows["_t"])
+        like, start = _Likeness(texts, threshold), key[0] * block
+        positions, prior = rows["_pos"].to_numpy(), rows["_prior"].iloc[0]
+        given = None if prior is None else set(prior)
+        # the kept text at each of the last positions, -1 where none is
+        held, dropped, began = np.full(window, -1), [], []
+        for pos, text in zip(positions.tolist(), codes.tolist()):
+            held[pos % window] = -1
+            if pos < start and given is not None:
+                keep = pos in given
+            else:
+                keep = not like.any_like(held[held >= 0], text)
+            if keep:
+                held[pos % window] = text
+            if pos < start:
+                if keep and pos > start - window:
+                    began.append(pos)
+            elif not keep:
+                dropped.append(pos)
+        end = start + block
+        tail = positions[(positions > end - window) & (positions >= start - window)]
+        ended = [p for p in tail.tolist() if held[p % window] >= 0]
+        return pd.DataFrame({"_blk": [key[0]], "dropped": [dropped], "began": [began], "ended": [ended]})
+    return scan
 
 
 def fuzzy_keep(df: DataFrame, column: str, order_by: Sequence[str], threshold: float = 0.85,
-               window: int = 500) -> DataFrame:
+               window: int = 500, block: int = 50_000) -> DataFrame:
     """The rows a greedy fuzzy deduplication keeps (rows with a null value are
     always kept)."""
-    norm = F.lower(F.trim(F.col(column)))
+    block = max(block, window)
     numbered = rank_within(df.where(F.col(column).isNotNull()), [], list(order_by)) \
         .withColumnRenamed("_rank", "_pos")
-    texts = numbered.select("_pos", norm.alias("_t"), F.length(norm).alias("_len")) \
-        .withColumn("_cnt", _counts(F.col("_t"))).withColumn("_blk", F.floor(F.col("_pos") / window)) \
-        .checkpoint(eager=True)
-    a = texts.select(*[F.col(c).alias(f"a{c}") for c in texts.columns])
-    b = texts.select(*[F.col(c).alias(f"b{c}") for c in texts.columns])
-    pairs = a.select("*", F.explode(F.array(F.col("a_blk"), F.col("a_blk") + 1)).alias("_jb")).join(
-        b, F.col("_jb") == F.col("b_blk")).where(
-        (F.col("b_pos") > F.col("a_pos")) & (F.col("b_pos") - F.col("a_pos") < window))
-    total = F.col("a_len") + F.col("b_len")
-    both_empty = total == 0
-    length_ok = both_empty | (2.0 * F.least("a_len", "b_len") >= threshold * total)
-    common = F.aggregate(F.zip_with("a_cnt", "b_cnt", lambda x, y: F.least(x, y)), F.lit(0), lambda s, t: s + t)
-    count_ok = both_empty | (2.0 * common >= threshold * total)
-    close = pairs.where(length_ok).where(count_ok).select("a_pos", "b_pos", "a_t", "b_t")
-    edges = close.select(F.col("a_pos").alias("i"), F.col("b_pos").alias("j"),
-                         similarity_ratio("a_t", "b_t").alias("r")).where(F.col("r") >= threshold) \
-        .select("i", "j").checkpoint(eager=True)
-    dropped = resolve_greedy(edges)
-    kept_pos = numbered.join(dropped, "_pos", "left_anti")
-    return kept_pos.drop("_pos").unionByName(df.where(F.col(column).isNull()))
-
-
-def resolve_greedy(edges: DataFrame, block: int = 20_000) -> DataFrame:
-    """(_pos) of dropped rows: j is dropped iff some earlier i with an edge to j
-    is kept.
-
-    Positions are cut into blocks. Each round resolves every block in its own
-    task, in position order, given the statuses the previous round found for
-    the earlier rows its edges reach; a block's statuses are final once those
-    inputs stop changing, so rounds repeat until no status changes (at most
-    one round per block, usually a few). No task holds more than one block's
-    edges."""
-    spark = edges.sparkSession
-    e = edges.withColumn("blk", F.floor(F.col("j") / block).cast("long")).checkpoint(eager=True)
-    schema = "n long, kept boolean"
-
-    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["j", "i"])
-        known = dict(zip(pdf["i"][pdf["prior"].notna()], pdf["prior"][pdf["prior"].notna()]))
-        status: dict[int, bool] = {}
-        for j, group in pdf.groupby("j", sort=True):
-            dropped = False
-            for i in group["i"]:
-                kept_i = status.get(i, known.get(i, True))
-                if kept_i:
-                    dropped = True
-                    break
-            status[j] = not dropped
-        return pd.DataFrame({"n": list(status.keys()), "kept": list(status.values())})
-
-    prior = spark.createDataFrame([], schema)
+    # the last rows of a block also go to the next one
+    own = F.floor(F.col("_pos") / block)
+    lead = F.floor((F.col("_pos") + min(4 * window, block)) / block)
+    texts = numbered.select("_pos", F.lower(F.trim(F.col(column))).alias("_t"),
+                            F.explode(F.array_distinct(F.array(own, lead))).alias("_blk"))
+    scan, schema = _scan(threshold, window, block), "_blk long, dropped array<long>, began array<long>, ended array<long>"
+    # a block of leading rows alone follows the last one
+    found = texts.withColumn("_prior", F.lit(None).cast("array<long>")).groupBy("_blk").applyInPandas(scan, schema).checkpoint()
     while True:
-        # a row that is never a target keeps itself; earlier blocks' rows take last round's status
-        inputs = e.join(prior.select(F.col("n").alias("i"), F.col("kept").alias("prior")), "i", "left")
-        current = inputs.groupBy("blk").applyInPandas(solve, schema).checkpoint(eager=True)
-        changed = current.join(prior.withColumnRenamed("kept", "old"), "n", "left") \
-            .where(F.col("old").isNull() | (F.col("old") != F.col("kept"))).limit(1).count()
-        prior = current
-        if changed == 0:
+        ends = found.select((F.col("_blk") + 1).alias("_blk"), F.col("ended").alias("_prior"))
+        wrong = found.join(ends, "_blk").where(F.col("began") != F.col("_prior")).select("_blk", "_prior").checkpoint()
+        if wrong.isEmpty():
             break
-    return prior.where(~F.col("kept")).select(F.col("n").alias("_pos"))
+        again = texts.join(wrong, "_blk").groupBy("_blk").applyInPandas(scan, schema)
+        found = found.join(wrong, "_blk", "left_anti").unionByName(again).checkpoint()
+    dropped = found.select(F.explode("dropped").alias("_pos"))
+    # a block's list becomes many rows, more than its size tells
+    kept = numbered.join(dropped.hint("merge"), "_pos", "left_anti")
+    return kept.drop("_pos").unionByName(df.where(F.col(column).isNull()))

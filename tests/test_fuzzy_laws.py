@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import difflib
+import random
 
 from conftest import data_dir, spark_to_pandas
 from tablewright.operators import fuzzy
@@ -41,3 +42,15 @@ def test_fuzzy_small_window_and_chains(spark):
     dropped = _sequential(texts, window=3)
     expected = sorted([i for i, d in zip([1, 2, 3, 4, 6], dropped) if not d] + [5])
     assert kept == expected
+
+
+def test_blocks_agree_with_one_scan(spark):
+    """Made-up names. Long runs of one name carry what a block kept through all later blocks."""
+    rng = random.Random(4)
+    names = ["acme corp"] * 3 + ["acme corp " * 30] + ["Acme corp." if rng.random() < 0.6 else f"firm {rng.randrange(900) ** 2}" for _ in range(70)] \
+        + ["beta"] * 30
+    df = spark.createDataFrame(list(enumerate(names)), "id long, employer string").repartition(5)
+    dropped = _sequential([n.lower().strip() for n in names], window=7)
+    for block in (20, 1000):
+        kept = fuzzy.fuzzy_keep(df, "employer", ["id"], 0.85, 7, block)
+        assert sorted(r["id"] for r in kept.collect()) == [i for i, d in enumerate(dropped) if not d]
