@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablewright.operators import forest
 
@@ -20,3 +21,11 @@ def test_forest_finds_planted_outliers(spark):
     recall = len(flagged & set(range(2000, 2020))) / 20
     assert recall >= 0.9
     assert out["score"].between(0, 1).all()
+
+
+def test_training_rows_are_dealt_to_enough_tasks(spark):
+    from tablewright.operators import ml
+    one = spark.range(1000).coalesce(1)
+    parts = ml.spread(one, 50).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) >= 20 and max(r["count"] for r in parts) <= 60
+    assert ml.spread(one, 1000) is one
