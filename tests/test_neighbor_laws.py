@@ -159,3 +159,19 @@ def test_requests_take_the_majority_of_their_neighbours(spark):
             assert abs(share[i] - y[near[:5]].mean()) < 1e-9
             checked += 1
     assert checked > len(asked) / 2
+
+
+def test_neighbourhoods_hold_ties_and_little_else(spark, monkeypatch):
+    """Made-up points on a lattice, where many are equally far; small regions."""
+    from tablewright.operators import nearest
+    monkeypatch.setattr(nearest, "REGION", 60)
+    x = np.random.default_rng(4).integers(0, 12, (900, 2)).astype(float) + np.arange(900)[:, None] // 300 * 40
+    x = np.unique(x, axis=0)
+    points = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "did long, x array<double>, w long")
+    found = nearest.nearest(points.selectExpr("did as qid", "x"), points, 6, ties=True).toPandas()
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    reach = np.sort(d, axis=1)[:, 5]
+    mine = found[found["d"] <= reach[found["qid"]]]
+    assert set(zip(mine["qid"], mine["did"])) == set(zip(*np.nonzero(d <= reach[:, None])))
+    # regions beside a point's own only send what its bound allows
+    assert len(found) < 2 * len(mine)
