@@ -82,3 +82,17 @@ def test_removed_plus_kept_is_input(spark):
     removed = cleaning.rows_removed_by_dedup(spark, data_dir(folder)).count()
     raw = _raw(spark, folder)
     assert removed + raw.select("application_id").distinct().count() == raw.count()
+
+
+def test_onehot_rows_stay_where_they_are(spark, capsys):
+    """Made-up rows; dealt by column name, all of them would meet in one task."""
+    from tablewright.operators import encode
+    rows = spark.range(1000).selectExpr("id", "cast(id % 3 as string) as c")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = encode.onehot_long(rows, ["c"], ["id"])
+        out.explain()
+        assert "SortMergeJoin [column_name#" not in capsys.readouterr().out.split("BroadcastExchange")[0]
+        assert out.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
