@@ -20,6 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,7 @@ class WordTokens:
         self.spelling = self.spelt(LETTERS + PUNCTUATION)
         self.marks = [token.content.encode() for token in special.values()]
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
         self.limit = limit
 
     def spelt(self, characters: str) -> dict[int, str] | None:
@@ -93,14 +95,21 @@ class WordTokens:
         new = words.difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
+            self.parts = {"": b""}
             new = words
-        decoded = [(w, w.decode()) for w in new]
-        if self.spelling:
-            cut = [(word, text, _PLAIN.fullmatch(text)) for word, text in decoded]
-            decoded = [(word, text) for word, text, found in cut if not found]
-            pieces = {piece for *_, found in cut if found for piece in found.groups()}
-            ids = {piece: self.merged(piece) for piece in pieces}
-            self.known.update((word, ids[found[1]] + ids[found[2]]) for word, _, found in cut if found)
+        # the same letters come with and without punctuation
+        decoded, known, parts = [], self.known, self.parts
+        for word in new:
+            text = word.decode()
+            if self.spelling and (found := _PLAIN.fullmatch(text)):
+                letters, marks = found.groups()
+                if letters not in parts:
+                    parts[letters] = self.merged(letters)
+                if marks not in parts:
+                    parts[marks] = self.merged(marks)
+                known[word] = parts[letters] + parts[marks]
+            else:
+                decoded.append((word, text))
         plain = [x for x in decoded if self.between and self.between not in x[1]]
         for word, ids in zip(rest := [x for x in decoded if not self.between or self.between in x[1]],
                              self.encode([x[1] for x in rest])):
@@ -112,6 +121,10 @@ class WordTokens:
                 self.known[word] = raw[4 * begin : 4 * end]
                 begin = end + 1
 
+    def ids(self, words: list[bytes]) -> bytes:
+        """The ids of known words, one after the other."""
+        return b"".join(itemgetter(*words)(self.known)) if len(words) > 1 else b"".join(self.known[w] for w in words)
+
 
 @lru_cache(maxsize=1)
 def word_tokens(content: str) -> WordTokens:
@@ -130,7 +143,7 @@ def _pieces(sent, window: int, end: int):
                 tokens.learn(set().union(*words))
                 out = []
                 for i, own in zip(part.column(0).to_pylist(), words):
-                    ids = b"".join(map(tokens.known.__getitem__, own)) + last
+                    ids = tokens.ids(own) + last
                     total = len(ids) // 4
                     out += [
                         (i, start, min(window, total - start), zlib.crc32(ids[4 * start : 4 * (start + window)]), total)
