@@ -99,3 +99,27 @@ def test_comparison_ranks_and_isolates_failures(spark):
     ranked = [r.silhouette for r in sorted(good, key=lambda r: r.rank) if r.silhouette is not None]
     assert ranked == sorted(ranked, reverse=True)
     assert all(r.n_clusters == 3 for r in good if r.algorithm != "dbscan")
+
+
+def test_groups_far_apart_need_few_cells(spark, monkeypatch):
+    from tablewright.operators import silhouette as module
+    x = np.vstack([np.random.default_rng(3).normal(0, 1, (900, 5)), np.full((2, 5), 60.0)])
+    seen, bounds = [], module._bounds
+    monkeypatch.setattr(module, "_bounds", lambda cells: seen.append(len(cells)) or bounds(cells))
+    value, bound = silhouette(spark.createDataFrame(x.tolist(), NAMES).withColumn("g", F.col("a") > 30), "g", NAMES)
+    assert value > 0.9 and bound <= 0.02 and max(seen) <= 40
+
+
+def test_regions_hold_all_points_within_reach(spark, monkeypatch):
+    monkeypatch.setattr(density, "REGION", 150)
+    monkeypatch.setattr(density, "SAMPLE", 400)
+    _, df = blobs(spark, dims=2)
+    points = neighbors.collapse(df, NAMES[:2]).checkpoint()
+    held = density.regions(points, 0.15).toPandas()
+    x, region = np.stack(held["x"].to_list()), held["region"].to_numpy()
+    assert held["home"].sum() == held["pid"].nunique() == points.count() and len(set(region)) > 2
+    home = {p: i for p, i, own in zip(held["pid"], range(len(held)), held["home"]) if own}
+    inside = set(zip(held["pid"], region))
+    for i in home.values():
+        near = held["pid"][np.sqrt(((x - x[i]) ** 2).sum(axis=1)) <= 0.15]
+        assert all((p, region[i]) in inside for p in near)
