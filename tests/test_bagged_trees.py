@@ -8,8 +8,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from tablewright.operators import ml
 from tablewright.operators.bagged_trees import ForestFolds
+from tablewright.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +44,15 @@ def test_smaller_forests_are_part_of_larger_ones(parts):
         assert folds.accuracies([size], [depth], least=5)[size, depth] == found[size, depth]
 
 
-def test_grid_search_holds_no_forest_on_the_driver(planted, monkeypatch):
+@pytest.fixture
+def no_fit(monkeypatch):
     def fit(*_):
         raise AssertionError("this forest would be held by Spark's driver")
 
     monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+
+
+def test_grid_search_holds_no_forest_on_the_driver(planted, no_fit):
     split = ml.stratified_split(planted, "y")
     rows = ml.grid_search_forest(split.where("part = 'train'"), split.where("part = 'test'"), "y", ["a", "b", "c"], ["kind"],
                                  trees=(5, 10), depths=(None, 2))
@@ -54,3 +60,9 @@ def test_grid_search_holds_no_forest_on_the_driver(planted, monkeypatch):
     best = [r for r in rows if r["best"]]
     assert len(best) == 1 and best[0]["cv_accuracy"] == max(r["cv_accuracy"] for r in rows) > 0.75
     assert best[0]["test_accuracy"] > 0.75 and all(r["test_accuracy"] is None for r in rows if not r["best"])
+
+
+def test_trials_share_their_folds(spark, no_fit):
+    rows = models.tune_bayesian(spark, data_dir("sf0.001"), trials=2).collect()
+    assert [r["trial"] for r in rows] == [1, 2] and sum(r["best"] for r in rows) == 1
+    assert all(0.5 < r["cv_accuracy"] <= 1 for r in rows)
