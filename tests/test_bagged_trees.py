@@ -66,3 +66,9 @@ def test_trials_share_their_folds(spark, no_fit):
     rows = models.tune_bayesian(spark, data_dir("sf0.001"), trials=2).collect()
     assert [r["trial"] for r in rows] == [1, 2] and sum(r["best"] for r in rows) == 1
     assert all(0.5 < r["cv_accuracy"] <= 1 for r in rows)
+
+
+def test_cross_validation_scores_forests_in_tasks(planted, no_fit):
+    forest = RandomForestClassifier(numTrees=10, maxDepth=8, seed=1)
+    found = ml.cross_validate(planted, "y", ["a", "b", "c"], ["kind"], 2, candidates={"random_forest": forest})
+    assert found[0]["folds"] == 2 and found[0]["mean_accuracy"] > 0.75
